@@ -83,11 +83,25 @@ def daily_volumes(df: DataFrame, cursor: str = "created_at", key: str = "txn_id"
 
 
 def approx_distinct_per_day(df: DataFrame, cursor: str = "created_at", key: str = "account_id",
-                            rsd: float = HLL_RSD) -> DataFrame:
-    """Per calendar day: an HLL++ estimate of distinct non-NULL ``key`` values."""
+                            rsd: float = HLL_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per calendar day: an estimate of distinct non-NULL ``key`` values.
+
+    HyperLogLog++ sketches per day carry the large days.  A few hash
+    collisions can move a small count by several percent, so days estimated
+    below ``exact_below`` are recounted exactly; their (day, key) pairs are
+    few, and partial aggregation collapses them before the shuffle.  The list
+    of small days is bounded by the calendar.
+    """
     c = F.col(cursor)
-    return (df.where(c.isNotNull()).groupBy(F.to_date(c).alias("day"))
-            .agg(F.approx_count_distinct(key, rsd).alias("approx_accounts")))
+    days = df.where(c.isNotNull()).withColumn("day", F.to_date(c))
+    est = days.groupBy("day").agg(F.approx_count_distinct(key, rsd).alias("approx_accounts"))
+    small = [r["day"] for r in est.where(F.col("approx_accounts") < exact_below).select("day").collect()]
+    if not small:
+        return est
+    exact = (days.where(F.col("day").isin(small)).groupBy("day")
+             .agg(F.countDistinct(key).alias("_exact")))
+    return (est.join(exact, "day", "left")
+            .select("day", F.coalesce("_exact", "approx_accounts").cast("bigint").alias("approx_accounts")))
 
 
 def arrival_lag_quantiles(df: DataFrame, cursor: str = "created_at", arrival: str = "inserted_at",

@@ -259,15 +259,14 @@ class Loader:
     def _target(self, job: Job) -> str:
         return physical_path(job.target_path, self.target_root)
 
-    def _write(self, job: Job, mode: str, df: DataFrame) -> tuple[int, bool]:
+    def _write(self, job: Job, mode: str, df: DataFrame) -> int:
         path = self._target(job)
         if mode == FULL:
-            return write_counted(df, path, "overwrite"), False
+            return write_counted(df, path, "overwrite")
         if mode == WINDOW and self.on_replay == "replace":
-            replay = self.attempts.attempted(job.job_id, job.start, job.end)
             tagged = df.withColumn(WINDOW_PARTITION, F.lit(job.start.isoformat(sep="T")))
-            return write_counted(tagged, path, "overwrite", partition_by=[WINDOW_PARTITION], dynamic=True), replay
-        return write_counted(df, path, "append"), False
+            return write_counted(tagged, path, "overwrite", partition_by=[WINDOW_PARTITION], dynamic=True)
+        return write_counted(df, path, "append")
 
     def _commit(self, job: Job, start, end, last_run) -> None:
         with self._state_lock:
@@ -282,9 +281,13 @@ class Loader:
             if commit:
                 self._commit(job, nxt[0], nxt[1], job.execution_date)
             return Outcome(job, mode, NOT_DUE, 0, nxt[0], nxt[1], job.execution_date)
-        if mode in (WINDOW, SNAPSHOT) and self.on_replay == "replace":
+        replayed = False
+        if mode == WINDOW and self.on_replay == "replace":
+            # An earlier attempt at this very window that never committed: this
+            # run replays it, and the window's partition is replaced.
+            replayed = self.attempts.attempted(job.job_id, job.start, job.end)
             self.attempts.record(job.job_id, job.start, job.end, now)
-        rows, replayed = self._write(job, mode, self.extract(job, mode))
+        rows = self._write(job, mode, self.extract(job, mode))
         if mode == FULL:
             return Outcome(job, mode, LOADED, rows, job.start, job.end, job.execution_date)
         nxt = (self._shift(job.start), self._shift(job.end))

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.timeutil import parse_ts, ts_literal
+from sluice.functions.timeutil import parse_ts
 from sluice.operators.windows import CLOSED, successive_windows
 from sluice.plans.catalog import WINDOW
 from sluice.plans.loads import (
@@ -167,13 +168,13 @@ def stamp_execution(spark: SparkSession, data_dir: str, job_ids=(101, 104, 301),
 # Catch-up and shared targets
 
 
-def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 31) -> list[tuple]:
+def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92) -> list[tuple]:
     """Run a window job again and again until its window end reaches ``now``.
 
     Runs are executed ``chunk`` at a time as one scan and one write: the rows
     of each run's window are tagged with its run number (a row in several
     overlapping windows is written once per window, as separate runs would),
-    written into one replayable partition per window, and counted per run by
+    written into one replayable partition per chunk, and counted per run by
     an observation on the written plan.  After each chunk's write, one state
     row per run is committed, so a restart resumes after the last committed
     run and a replay of an uncommitted chunk overwrites its own partitions.
@@ -189,9 +190,9 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 31) -> lis
         remaining = math.ceil((now - job.end) / step)
         n = min(chunk, remaining)
         tagged = successive_windows(source, job.incremental_field, job.start, job.end, n, step, CLOSED, "_run")
-        first = job.start
-        tagged = tagged.withColumn(WINDOW_PARTITION, F.date_format(
-            ts_literal(first) + F.make_dt_interval(F.col("_run")), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+        # The chunk is one write into one partition named by its first window,
+        # so replaying an uncommitted chunk replaces exactly what it wrote.
+        tagged = tagged.withColumn(WINDOW_PARTITION, F.lit(job.start.isoformat(sep="T")))
         obs = Observation(f"catchup_{job.job_id}_{job.run_seq}")
         counted = tagged.observe(obs, *[F.count(F.when(F.col("_run") == i, True)).alias(f"r{i}") for i in range(n)])
         (counted.drop("_run").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -204,7 +205,8 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 31) -> lis
             run_no = job.run_seq + i + 1
             out.append((job.job_id, run_no, ws, we, int(counts.get(f"r{i}", 0))))
             state_rows.append((job.job_id, run_no, ws + step, we + step, now))
-        loader.state.append(state_rows)
+        with loader._state_lock:
+            loader.state.append(state_rows)
         job.run_seq += n
         job.start, job.end = job.start + n * step, job.end + n * step
     return out
@@ -215,8 +217,17 @@ def catch_up_to_now(spark: SparkSession, data_dir: str, job_ids=(101, 104, 105),
     loader, t, _ = make_loader(spark, data_dir, "catch-up", use_mappings=False)
     plan = loader.plan(t("etl_jobs"), t("conn_profiles"), None, list(job_ids))
     rows = []
+    # Jobs with distinct targets catch up concurrently; state commits are serialised.
+    by_target: dict[str, list[Job]] = {}
     for job in plan:
-        rows += catch_up(loader, job, parse_ts(now))
+        by_target.setdefault(loader._target(job), []).append(job)
+
+    def run_group(jobs):
+        return [r for job in jobs for r in catch_up(loader, job, parse_ts(now))]
+
+    with ThreadPoolExecutor(max_workers=loader.max_parallel) as pool:
+        for part in pool.map(run_group, by_target.values()):
+            rows += part
     return spark.createDataFrame(rows, "job_id bigint, run_no int, window_start timestamp_ntz, "
                                        "window_end timestamp_ntz, rows_written bigint")
 
