@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.timeutil import parse_ts
 from sluice.operators.windows import CLOSED, successive_windows
-from sluice.plans.catalog import WINDOW
+from sluice.plans.catalog import FULL, WINDOW
 from sluice.plans.loads import (
     ALL_MODES,
     FAILED,
@@ -87,8 +87,13 @@ def load_catalog_continue_on_error(spark: SparkSession, data_dir: str, now=DEFAU
 
 
 def load_single(spark: SparkSession, data_dir: str, job_id: int, purpose: str, now=DEFAULT_NOW,
-                use_mappings: bool = True, on_replay: str = "append", loader: Loader | None = None):
-    """Run one job and return ``(loader, job, outcome)``; a failing job raises."""
+                use_mappings: bool = True, on_replay: str = "append", loader: Loader | None = None,
+                allow_failure: bool = False):
+    """Run one job and return ``(loader, job, outcome)``.
+
+    A job that fails its checks writes nothing; it raises unless
+    ``allow_failure``, in which case the caller reads back the untouched target.
+    """
     t = TableFolder(spark, data_dir)
     if loader is None:
         loader, _, _ = make_loader(spark, data_dir, purpose, use_mappings=use_mappings, on_replay=on_replay)
@@ -96,28 +101,36 @@ def load_single(spark: SparkSession, data_dir: str, job_id: int, purpose: str, n
     if not plan:
         raise LoadError(f"no job {job_id} in the catalog")
     out = loader.run(plan, parse_ts(now), on_error="stop")[0]
-    if out.status == FAILED:
+    if out.status == FAILED and not allow_failure:
         raise LoadError(f"job {job_id} failed: {out.reason}")
     return loader, plan[0], out
 
 
+def _target_after(loader: Loader, job: Job) -> DataFrame:
+    """The job's target read back; when nothing was written, no rows in the schema
+    the job writes (which needs a usable mapping and an existing table)."""
+    schema = loader.extract(job, FULL).schema
+    return loader.read_target(job, schema)
+
+
 def load_window_mapped(spark: SparkSession, data_dir: str, job_id: int = 106, now=DEFAULT_NOW) -> DataFrame:
     """Load one window job's mapped rows into an empty target; return the target."""
-    loader, job, _ = load_single(spark, data_dir, job_id, "load-window-mapped", now)
-    return loader.read_target(job)
+    loader, job, _ = load_single(spark, data_dir, job_id, "load-window-mapped", now, allow_failure=True)
+    return _target_after(loader, job)
 
 
 def load_window(spark: SparkSession, data_dir: str, job_id: int = 102, now=DEFAULT_NOW) -> DataFrame:
     """Load one window job with all columns into an empty target; return the target."""
-    loader, job, _ = load_single(spark, data_dir, job_id, "load-window", now, use_mappings=False)
-    return loader.read_target(job)
+    loader, job, _ = load_single(spark, data_dir, job_id, "load-window", now, use_mappings=False,
+                                 allow_failure=True)
+    return _target_after(loader, job)
 
 
 def load_snapshot_if_due(spark: SparkSession, data_dir: str, job_id: int = 301, now=DEFAULT_NOW) -> DataFrame:
     """Load one snapshot job into an empty target: a whole copy when due, nothing otherwise."""
-    loader, job, _ = load_single(spark, data_dir, job_id, "load-snapshot", now, use_mappings=False)
-    schema = loader.source.read(job.table_name, job.source_url).schema
-    return loader.read_target(job, schema)
+    loader, job, _ = load_single(spark, data_dir, job_id, "load-snapshot", now, use_mappings=False,
+                                 allow_failure=True)
+    return _target_after(loader, job)
 
 
 def load_full_mapped_into(spark: SparkSession, data_dir: str, job_id: int, loader: Loader,
