@@ -26,6 +26,7 @@ def world(spark, workdir):
     events += [(100, None, "no time"), (3, D(2024, 1, 1, 18), "e3")]  # a NULL cursor and a repeated row
     spark.createDataFrame(events, "id bigint, ts timestamp_ntz, name string").write.parquet(src + "/events.parquet")
     spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string").write.parquet(src + "/dim.parquet")
+    # Made-up connection profiles for the test; no real host or credential.
     profiles = spark.createDataFrame([(7, "h", "u", None, None, "jdbc:x://h/"), (8, "h2", "u", None, None, None)],
                                      PROFILES)
     jobs = spark.createDataFrame([
