@@ -65,6 +65,11 @@ QUERIES = {
     "load_window_mapped": runs.load_window_mapped,
     "load_window": runs.load_window,
     "load_snapshot_if_due": runs.load_snapshot_if_due,
+    "load_catalog": runs.load_catalog,
+    "load_catalog_continue_on_error": runs.load_catalog_continue_on_error,
+    "selective_load_run": runs.selective_load_run,
+    "row_window_upload_run": runs.row_window_upload_run,
+    "snapshot_upload_run": runs.snapshot_upload_run,
 }
 
 
@@ -88,3 +93,22 @@ def test_closed_windows_double_count_midnight_rows(spark, mid_dir, duck_mid):
     dup = quality.boundary_duplicate_rows(spark, mid_dir)
     extra = dup.agg({"times_loaded": "sum"}).collect()[0][0] or 0
     assert closed.count() == half.count() + extra - dup.count()
+
+
+def test_schema_drift_report_before_append(spark, small_dir):
+    got = {r.column_name: (r.status, r.target_type, r.incoming_type)
+           for r in runs.check_schema_drift(spark, small_dir).collect()}
+    assert got["amount"] == ("same", "decimal(18,2)", "decimal(18,2)")
+    assert {c for c, v in got.items() if v[0] == "added"} == {"key", "ts", "stage", "amount_copy"}
+    assert {c for c, v in got.items() if v[0] == "missing"} == {"txn_id", "account_id", "merchant_id", "currency",
+                                                               "status", "created_at", "note"}
+
+
+def test_forecast_covers_each_active_job(spark, small_dir):
+    f = profiling.forecast_load_volume(spark, small_dir, horizon=7)
+    rows = f.collect()
+    assert rows and all(r.forecast_rows is None or r.forecast_rows >= 0 for r in rows)
+    per_job = {}
+    for r in rows:
+        per_job.setdefault(r.job_id, []).append(r.day)
+    assert all(len(days) == 7 and len(set(days)) == 7 for days in per_job.values())
