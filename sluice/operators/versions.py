@@ -102,7 +102,9 @@ class KeyedTable:
             merged = cut_lineage(merged.withColumn(BUCKET_COL, self._bucket()))
         else:
             merged = inc
-        (merged.repartition(BUCKET_COL).write.mode("overwrite")
+        # Rebalance rather than repartition: AQE splits a bucket that holds far
+        # more rows than the others across several writers.
+        (merged.hint("rebalance", BUCKET_COL).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(self.path))
 
 

@@ -34,6 +34,11 @@ def write_counted(df: DataFrame, path: str, mode: str = "append", partition_by:
     ``df`` and leaves every other partition as it was.
     """
     obs = Observation(f"written_{uuid.uuid4().hex[:8]}")
+    if partition_by:
+        # Cluster rows by partition before writing, so each partition gets few
+        # files rather than one per task; AQE splits a partition far larger
+        # than the others (a hot day) across several writers.
+        df = df.hint("rebalance", *partition_by)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     w = _writer(observed, mode)
     if partition_by:

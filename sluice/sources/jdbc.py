@@ -64,11 +64,17 @@ class JdbcSource:
     """
 
     def __init__(self, spark: SparkSession, properties: dict[str, str], fetchsize: int = 10_000,
-                 prefer_timestamp_ntz: bool = True):
+                 prefer_timestamp_ntz: bool = True, partitioning: dict[str, tuple] | None = None):
+        """``partitioning`` maps a table name to ``(column, n)`` -- read it as ``n``
+        concurrent equal-width ranges of ``column`` between its MIN and MAX -- or to
+        ``(column, [split points])`` for explicit, skew-balanced ranges.  Tables
+        not listed are read by one query.
+        """
         self.spark = spark
         self.properties = dict(properties)
         self.fetchsize = fetchsize
         self.prefer_ntz = prefer_timestamp_ntz
+        self.partitioning = dict(partitioning or {})
 
     def _reader(self, url: str):
         r = (self.spark.read.format("jdbc").option("url", url)
@@ -80,14 +86,35 @@ class JdbcSource:
 
     def read(self, table: str, url: str | None = None) -> DataFrame:
         """The whole table with the source's own schema; filters and column
-        lists applied afterwards are pushed into the database query."""
+        lists applied afterwards are pushed into every partition's query.
+
+        A table listed in ``partitioning`` is read as concurrent key ranges.
+        """
         if url is None:
             raise MissingSourceTable("a JDBC read needs the source URL")
-        return self._reader(url).option("dbtable", table).load()
+        spec = self.partitioning.get(table)
+        if spec is None:
+            return self._reader(url).option("dbtable", table).load()
+        column, parts = spec
+        if isinstance(parts, int):
+            lo, hi = self.key_bounds(url, table, column)
+            if lo is None:
+                return self._reader(url).option("dbtable", table).load()
+            return self.read_strided(url, table, column, lo, hi, parts)
+        return self.read_ranges(url, table, column, parts)
+
+    def key_bounds(self, url: str, table: str, column: str):
+        """MIN and MAX of ``column``, computed by the database (two values come back)."""
+        q = quote_ident(column)
+        row = self.read_query(url, f"SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {table}").collect()[0]
+        return row["lo"], row["hi"]
 
     def columns(self, table: str, url: str | None = None) -> list[str] | None:
+        """Column names from the table's metadata (no rows read), or ``None``."""
+        if url is None:
+            return None
         try:
-            return self.read(table, url).columns
+            return self._reader(url).option("dbtable", table).load().columns
         except Exception:
             return None
 
