@@ -263,9 +263,29 @@ def source_columns_of(spark: SparkSession, data_dir: str, tables=SOURCE_TABLES)
     return out
 
 
-def validate_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def hold_out_invalid(plan: DataFrame, problems: DataFrame) -> DataFrame:
+    """The run plan without the jobs that have any problem (an anti-join on job id)."""
+    return plan.join(sized_broadcast(problems.select("job_id").distinct()), "job_id", "left_anti")
+
+
+def validate_catalog_job(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Check every job before a run.
+
+    Writes the problem report and the run plan with invalid jobs held out
+    side by side under ``reports_dir`` (a fresh folder under the shared
+    checkpoint folder by default), where a run writes its run report too,
+    and returns the problem report read back.
+    """
+    from sluice.workspace import new_workdir
+
     t = TableFolder(spark, data_dir)
-    return validate_catalog(t("etl_jobs"), t("conn_profiles"), t("field_maps"), source_columns_of(spark, data_dir))
+    problems = validate_catalog(t("etl_jobs"), t("conn_profiles"), t("field_maps"), source_columns_of(spark, data_dir))
+    reports = reports_dir or new_workdir(spark, "reports")
+    problems.coalesce(1).write.mode("overwrite").parquet(f"{reports}/validation")
+    checked = spark.read.parquet(f"{reports}/validation")
+    plan = normalize_catalog(t("etl_jobs"), t("conn_profiles"))
+    hold_out_invalid(plan, checked).coalesce(1).write.mode("overwrite").parquet(f"{reports}/run_plan")
+    return checked
 
 
 def validate_field_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -359,9 +359,16 @@ class Loader:
                     results[o.job.job_id] = o
         return [results[j.job_id] for j, _, _ in checked]
 
-    def report(self, outcomes: list[Outcome]) -> DataFrame:
-        """One row per job: mode, status, rows written, target path and state after the run."""
-        return self.spark.createDataFrame([o.row() for o in outcomes], REPORT_SCHEMA)
+    def report(self, outcomes: list[Outcome], reports_dir: str | None = None) -> DataFrame:
+        """One row per job: mode, status, rows written, target path and state after the run.
+
+        With ``reports_dir`` the report is also written there as ``run_report``,
+        beside the validation report of the same run.
+        """
+        df = self.spark.createDataFrame([o.row() for o in outcomes], REPORT_SCHEMA)
+        if reports_dir:
+            df.coalesce(1).write.mode("overwrite").parquet(f"{reports_dir.rstrip('/')}/run_report")
+        return df
 
     def read_target(self, job: Job, schema=None) -> DataFrame:
         """Read back what ``job``'s target holds, without the replay partition column."""

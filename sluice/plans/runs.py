@@ -49,10 +49,10 @@ def make_loader(spark: SparkSession, data_dir: str, purpose: str, **kwargs) -> t
 
 
 def _run_catalog(spark, data_dir, purpose, now, modes, use_mappings, on_error) -> DataFrame:
-    loader, t, _ = make_loader(spark, data_dir, purpose, modes=modes, use_mappings=use_mappings)
+    loader, t, work = make_loader(spark, data_dir, purpose, modes=modes, use_mappings=use_mappings)
     maps = t("field_maps") if use_mappings else None
     plan = loader.plan(t("etl_jobs"), t("conn_profiles"), maps)
-    return loader.report(loader.run(plan, parse_ts(now), on_error=on_error))
+    return loader.report(loader.run(plan, parse_ts(now), on_error=on_error), reports_dir=f"{work}/reports")
 
 
 def selective_load_run(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) -> DataFrame:
