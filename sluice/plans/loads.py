@@ -174,6 +174,8 @@ class Loader:
         self.on_replay = on_replay
         self.max_parallel = max(1, max_parallel)
         self.step = dt.timedelta(days=step_days)
+        # Appends to the shared state and attempt folders are serialised: two
+        # concurrent writes into one folder would share its staging directory.
         self._state_lock = threading.Lock()
         self._columns_cache: dict[tuple, list[str] | None] = {}
 
@@ -285,8 +287,9 @@ class Loader:
         if mode == WINDOW and self.on_replay == "replace":
             # An earlier attempt at this very window that never committed: this
             # run replays it, and the window's partition is replaced.
-            replayed = self.attempts.attempted(job.job_id, job.start, job.end)
-            self.attempts.record(job.job_id, job.start, job.end, now)
+            with self._state_lock:
+                replayed = self.attempts.attempted(job.job_id, job.start, job.end)
+                self.attempts.record(job.job_id, job.start, job.end, now)
         rows = self._write(job, mode, self.extract(job, mode))
         if mode == FULL:
             return Outcome(job, mode, LOADED, rows, job.start, job.end, job.execution_date)
