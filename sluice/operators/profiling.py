@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from sluice.functions.timeutil import seconds_between
 from sluice.operators.windows import qcol
-from sluice.sinks.util import sized_broadcast
 from sluice.sources.tables import TableFolder
 
 # Relative standard deviation asked of HyperLogLog++ (about 16k registers per sketch).
@@ -168,7 +167,7 @@ def volume_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataF
     Low and high are the smallest and largest of those same-weekday values.
     """
     last = daily.groupBy("series").agg(F.max("day").alias("_last"))
-    d = daily.join(sized_broadcast(last), "series")
+    d = daily.join(last, "series")
     span = weeks * 7
     d = d.withColumn("_age", F.datediff("_last", "day"))
     recent = d.where(F.col("_age") < span)

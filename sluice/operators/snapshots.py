@@ -18,7 +18,6 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from sluice.functions.timeutil import parse_ts, ts_literal
-from sluice.sinks.util import sized_broadcast
 from sluice.sources.tables import TableFolder
 
 ACCOUNT_STATE = ("holder_name", "email", "country", "kyc_level", "balance", "status", "opened_at")
@@ -77,7 +76,8 @@ def validity_intervals(copies: DataFrame, copy_times: list[dt.datetime], key: st
     times = sorted(set(copy_times))
     index = spark.createDataFrame([(t, i) for i, t in enumerate(times)], f"{copy_col} timestamp_ntz, _no int")
     nxt = spark.createDataFrame([(i - 1, t) for i, t in enumerate(times) if i > 0], "_no int, _next_at timestamp_ntz")
-    c = copies.join(sized_broadcast(index), copy_col)
+    # The copy index is a handful of in-memory rows; Spark broadcasts it by its exact size.
+    c = copies.join(index, copy_col)
     w = W.partitionBy(key).orderBy("_no")
     prev_state = [F.lag(s).over(w) for s in state]
     same_as_prev = F.lit(True)
@@ -88,7 +88,7 @@ def validity_intervals(copies: DataFrame, copy_times: list[dt.datetime], key: st
     c = c.withColumn("_run", F.sum("_start").over(w.rowsBetween(W.unboundedPreceding, W.currentRow)))
     runs = c.groupBy(key, "_run").agg(
         F.min(F.struct("_no", copy_col, *state)).alias("_first"), F.max("_no").alias("_last"))
-    runs = runs.join(sized_broadcast(nxt), runs["_last"] == nxt["_no"], "left")
+    runs = runs.join(nxt, runs["_last"] == nxt["_no"], "left")
     return runs.select(key, F.col(f"_first.{copy_col}").alias("valid_from"), F.col("_next_at").alias("valid_to"),
                        *[F.col(f"_first.{s}").alias(s) for s in state])
 

@@ -11,8 +11,10 @@ The config database holds three control tables:
   which the schema name is appended.
 
 Everything here is a DataFrame transform over those tables.  They are small
-(one row per job or profile), so the only joins are broadcasts of size-checked
-control tables, and the plan is collected once per run by the loaders.
+(one row per job, profile or mapping), so their joins are left to Spark: small
+Parquet and in-memory tables are broadcast by its own size estimate, and AQE
+turns the rest into broadcasts from measured sizes at run time.  The loaders
+collect the resulting plan once per run.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from sluice.functions.names import norm_name
-from sluice.sinks.util import sized_broadcast
 from sluice.sources.tables import SOURCE_TABLES, TableFolder
 
 # Load modes.
@@ -50,12 +51,9 @@ def route_load_mode(jobs: DataFrame) -> DataFrame:
 
 
 def attach_profiles(jobs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Left-join each job to its profile's host and URL prefix; no credentials.
-
-    Profiles are one row per database server, a size-checked broadcast.
-    """
+    """Left-join each job to its profile's host and URL prefix; no credentials."""
     p = profiles.select("profile_id", "db_host", "jdbc_url")
-    return jobs.join(sized_broadcast(p), on="profile_id", how="left")
+    return jobs.join(p, on="profile_id", how="left")
 
 
 def lookup_connection(jobs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -150,9 +148,9 @@ def validate_field_maps(field_maps: DataFrame, jobs: DataFrame, source_columns:
     known_tables = spark.createDataFrame([(t, True) for t in source_columns], "table_name string, _table_ok boolean")
     j = jobs.select(F.col("job_id").alias("etl_table_id"), "table_name", F.lit(True).alias("_is_job"))
     m = field_maps.withColumn("_src", F.lower(F.trim("source_field")))
-    m = m.join(sized_broadcast(j), "etl_table_id", "left")
-    m = m.join(sized_broadcast(known_tables), "table_name", "left")
-    m = m.join(sized_broadcast(cols), (m["table_name"] == cols["table_name"]) & (m["_src"] == cols["column_key"]),
+    m = m.join(j, "etl_table_id", "left")
+    m = m.join(known_tables, "table_name", "left")
+    m = m.join(cols, (m["table_name"] == cols["table_name"]) & (m["_src"] == cols["column_key"]),
                "left")
     m = m.select(field_maps.columns + ["_src",
                                        F.coalesce("_is_job", F.lit(False)).alias("_is_job"),
@@ -185,10 +183,10 @@ def validate_catalog(jobs: DataFrame, profiles: DataFrame, field_maps: DataFrame
     tables = spark.createDataFrame([(t,) for t in source_columns], "table_name string")
     flag = F.col("is_incremental")
     j = attach_profiles(jobs, profiles)
-    j = j.join(sized_broadcast(tables.withColumn("_table_ok", F.lit(True))), "table_name", "left")
+    j = j.join(tables.withColumn("_table_ok", F.lit(True)), "table_name", "left")
     exact_cols = spark.createDataFrame([(t, c) for t, cs in source_columns.items() for c in cs],
                                        "table_name string, incremental_field string")
-    j = j.join(sized_broadcast(exact_cols.withColumn("_cursor_ok", F.lit(True))),
+    j = j.join(exact_cols.withColumn("_cursor_ok", F.lit(True)),
                ["table_name", "incremental_field"], "left")
     j = j.withColumn("target_path", F.concat("location", "hdfs_file_name"))
     known_mode = flag.isin(0, 1)
@@ -265,7 +263,7 @@ def source_columns_of(spark: SparkSession, data_dir: str, tables=SOURCE_TABLES)
 
 def hold_out_invalid(plan: DataFrame, problems: DataFrame) -> DataFrame:
     """The run plan without the jobs that have any problem (an anti-join on job id)."""
-    return plan.join(sized_broadcast(problems.select("job_id").distinct()), "job_id", "left_anti")
+    return plan.join(problems.select("job_id").distinct(), "job_id", "left_anti")
 
 
 def validate_catalog_job(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:

@@ -44,7 +44,6 @@ from sluice.operators.windows import in_window
 from sluice.plans.catalog import FULL, SKIP, SNAPSHOT, WINDOW
 from sluice.plans.state import AttemptLog, StateTable
 from sluice.sinks.parquet import write_counted
-from sluice.sinks.util import sized_broadcast
 from sluice.workspace import path_exists
 
 # Report statuses.
@@ -176,7 +175,12 @@ class Loader:
         self.step = dt.timedelta(days=step_days)
         # Appends to the shared state and attempt folders are serialised: two
         # concurrent writes into one folder would share its staging directory.
+        # State rows are committed by one background thread, in submission
+        # order, each after its own job's data write, so the next job's write
+        # overlaps the previous job's commit.
         self._state_lock = threading.Lock()
+        self._committer = ThreadPoolExecutor(max_workers=1, thread_name_prefix="sluice-state")
+        self._pending: list = []
         self._columns_cache: dict[tuple, list[str] | None] = {}
 
     # -- planning ----------------------------------------------------------
@@ -187,7 +191,7 @@ class Loader:
         jobs = self.state.overlay(etl_jobs)
         if job_ids is not None:
             jobs = jobs.where(F.col("job_id").isin([int(i) for i in job_ids]))
-        prof = sized_broadcast(conn_profiles.select("profile_id", "jdbc_url"))
+        prof = conn_profiles.select("profile_id", "jdbc_url")
         j = jobs.join(prof, "profile_id", "left")
         if field_maps is not None and self.use_mappings:
             m = (field_maps.groupBy(F.col("etl_table_id").alias("job_id"))
@@ -197,7 +201,7 @@ class Loader:
         else:
             j = j.withColumn("fields", F.lit(None).cast("array<struct<map_id:bigint,source_field:string,"
                                                          "destination_field:string>>"))
-        seqs = sized_broadcast(self.state.current().select("job_id", "run_seq"))
+        seqs = self.state.current().select("job_id", "run_seq")
         j = j.join(seqs, "job_id", "left")
         out = []
         for r in j.orderBy("job_id").collect():
@@ -270,9 +274,23 @@ class Loader:
             return write_counted(tagged, path, "overwrite", partition_by=[WINDOW_PARTITION], dynamic=True)
         return write_counted(df, path, "append")
 
+    def commit_rows(self, rows: list[tuple]) -> None:
+        """Queue state rows for the background committer (after their data is written)."""
+
+        def append():
+            with self._state_lock:
+                self.state.append(rows)
+
+        self._pending.append(self._committer.submit(append))
+
+    def flush(self) -> None:
+        """Wait until every queued state row is committed; re-raise a failed commit."""
+        pending, self._pending = self._pending, []
+        for f in pending:
+            f.result()
+
     def _commit(self, job: Job, start, end, last_run) -> None:
-        with self._state_lock:
-            self.state.append([(job.job_id, job.run_seq + 1, start, end, last_run)])
+        self.commit_rows([(job.job_id, job.run_seq + 1, start, end, last_run)])
         job.run_seq += 1
 
     def run_one(self, job: Job, now: dt.datetime, commit: bool = True) -> Outcome:
@@ -309,9 +327,12 @@ class Loader:
             raise ValueError("on_error is 'stop' or 'continue'")
         jobs = sorted(jobs, key=lambda j: j.job_id)
         checked = [(j, self.mode_of(j), self.failure(j, self.mode_of(j))) for j in jobs]
-        if on_error == "stop":
-            return self._run_in_order(checked, now)
-        return self._run_isolated(checked, now)
+        try:
+            if on_error == "stop":
+                return self._run_in_order(checked, now)
+            return self._run_isolated(checked, now)
+        finally:
+            self.flush()
 
     def _idle(self, job: Job, mode: str, status: str, reason: str | None = None) -> Outcome:
         return Outcome(job, mode, status, 0, job.start, job.end, job.execution_date, reason)

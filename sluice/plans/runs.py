@@ -218,8 +218,7 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92) -> lis
             run_no = job.run_seq + i + 1
             out.append((job.job_id, run_no, ws, we, int(counts.get(f"r{i}", 0))))
             state_rows.append((job.job_id, run_no, ws + step, we + step, now))
-        with loader._state_lock:
-            loader.state.append(state_rows)
+        loader.commit_rows(state_rows)
         job.run_seq += n
         job.start, job.end = job.start + n * step, job.end + n * step
     return out
@@ -241,6 +240,7 @@ def catch_up_to_now(spark: SparkSession, data_dir: str, job_ids=(101, 104, 105),
     with ThreadPoolExecutor(max_workers=loader.max_parallel) as pool:
         for part in pool.map(run_group, by_target.values()):
             rows += part
+    loader.flush()
     return spark.createDataFrame(rows, "job_id bigint, run_no int, window_start timestamp_ntz, "
                                        "window_end timestamp_ntz, rows_written bigint")
 

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.timeutil import shift_days, ts_literal
-from sluice.sinks.util import sized_broadcast
 from sluice.workspace import path_exists
 
 STATE_SCHEMA = "job_id bigint, run_seq int, window_start timestamp_ntz, window_end timestamp_ntz, last_run_at timestamp_ntz"
@@ -84,9 +83,9 @@ class StateTable:
     def overlay(self, jobs: DataFrame, start_col: str = "start_date_time", end_col: str = "end_date_time",
                 run_col: str = "execution_date") -> DataFrame:
         """The catalog with each job's newest state overriding its window and stamp."""
-        cur = sized_broadcast(self.current().select(
+        cur = self.current().select(
             "job_id", F.col("window_start").alias("_ws"), F.col("window_end").alias("_we"),
-            F.col("last_run_at").alias("_lr"), F.lit(True).alias("_has_state")))
+            F.col("last_run_at").alias("_lr"), F.lit(True).alias("_has_state"))
         j = jobs.join(cur, "job_id", "left")
         has = F.col("_has_state").isNotNull()
         return (j.withColumn(start_col, F.when(has, F.col("_ws")).otherwise(F.col(start_col)))
