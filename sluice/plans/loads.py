@@ -160,7 +160,7 @@ class Loader:
 
     def __init__(self, spark: SparkSession, source, state_path: str, target_root: str | None = None,
                  modes: frozenset[str] = ALL_MODES, use_mappings: bool = True, on_replay: str = "append",
-                 max_parallel: int = 4, step_days: int = 1):
+                 max_parallel: int = 8, step_days: int = 1):
         if on_replay not in ("append", "replace"):
             raise ValueError("on_replay is 'append' or 'replace'")
         self.spark = spark
@@ -181,6 +181,8 @@ class Loader:
         self._state_lock = threading.Lock()
         self._committer = ThreadPoolExecutor(max_workers=1, thread_name_prefix="sluice-state")
         self._pending: list = []
+        self._queue_lock = threading.Lock()
+        self._queued: list[tuple] = []
         self._columns_cache: dict[tuple, list[str] | None] = {}
 
     # -- planning ----------------------------------------------------------
@@ -275,13 +277,22 @@ class Loader:
         return write_counted(df, path, "append")
 
     def commit_rows(self, rows: list[tuple]) -> None:
-        """Queue state rows for the background committer (after their data is written)."""
+        """Queue state rows for the background committer (after their data is written).
 
-        def append():
-            with self._state_lock:
-                self.state.append(rows)
+        The committer writes everything queued since its last write in one
+        append, so commits keep up however many jobs finish at once.
+        """
+        with self._queue_lock:
+            self._queued.extend(rows)
+
+        def drain():
+            with self._queue_lock:
+                batch, self._queued = self._queued, []
+            if batch:
+                with self._state_lock:
+                    self.state.append(batch)
 
-        self._pending.append(self._committer.submit(append))
+        self._pending.append(self._committer.submit(drain))
 
     def flush(self) -> None:
         """Wait until every queued state row is committed; re-raise a failed commit."""
