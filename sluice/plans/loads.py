@@ -264,11 +264,12 @@ class Loader:
             df = rename_mapped(df, job.fields)
         return df
 
-    def _target(self, job: Job) -> str:
+    def target_of(self, job: Job) -> str:
+        """The folder this loader writes ``job``'s target to."""
         return physical_path(job.target_path, self.target_root)
 
     def _write(self, job: Job, mode: str, df: DataFrame) -> int:
-        path = self._target(job)
+        path = self.target_of(job)
         if mode == FULL:
             return write_counted(df, path, "overwrite")
         if mode == WINDOW and self.on_replay == "replace":
@@ -376,7 +377,7 @@ class Loader:
             elif reason is not None:
                 results[job.job_id] = self._idle(job, mode, FAILED, reason)
             else:
-                groups[self._target(job)].append((job, mode))
+                groups[self.target_of(job)].append((job, mode))
 
         def run_group(items):
             # Jobs sharing a target write one after another, in job id order.
@@ -407,7 +408,7 @@ class Loader:
 
     def read_target(self, job: Job, schema=None) -> DataFrame:
         """Read back what ``job``'s target holds, without the replay partition column."""
-        path = self._target(job)
+        path = self.target_of(job)
         if schema is not None and not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(path) if schema is not None else self.spark.read.parquet(path)

@@ -210,7 +210,7 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92) -> lis
         counted = tagged.observe(obs, *[F.count(F.when(F.col("_run") == i, True)).alias(f"r{i}") for i in range(n)])
         (counted.drop("_run").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", "1000000").partitionBy(WINDOW_PARTITION)
-         .parquet(loader._target(job)))
+         .parquet(loader.target_of(job)))
         counts = obs.get
         state_rows = []
         for i in range(n):
@@ -232,7 +232,7 @@ def catch_up_to_now(spark: SparkSession, data_dir: str, job_ids=(101, 104, 105),
     # Jobs with distinct targets catch up concurrently; state commits are serialised.
     by_target: dict[str, list[Job]] = {}
     for job in plan:
-        by_target.setdefault(loader._target(job), []).append(job)
+        by_target.setdefault(loader.target_of(job), []).append(job)
 
     def run_group(jobs):
         return [r for job in jobs for r in catch_up(loader, job, parse_ts(now))]
@@ -252,9 +252,9 @@ def check_schema_drift(spark: SparkSession, data_dir: str, first_job: int = 101,
     loader, job, _ = load_single(spark, data_dir, first_job, "schema-drift", now)
     t = TableFolder(spark, data_dir)
     nxt = loader.plan(t("etl_jobs"), t("conn_profiles"), t("field_maps"), [next_job])[0]
-    if loader._target(nxt) != loader._target(job):
+    if loader.target_of(nxt) != loader.target_of(job):
         raise LoadError("the two jobs do not share a target")
-    return check_drift(spark, loader._target(job), loader.extract(nxt, loader.mode_of(nxt)))
+    return check_drift(spark, loader.target_of(job), loader.extract(nxt, loader.mode_of(nxt)))
 
 
 def read_target_with_drift(spark: SparkSession, data_dir: str, first_job: int = 101, next_job: int = 111,
@@ -263,6 +263,6 @@ def read_target_with_drift(spark: SparkSession, data_dir: str, first_job: int =
     loader, job, _ = load_single(spark, data_dir, first_job, "read-drift", now)
     first_cols = loader.read_target(job).columns
     load_single(spark, data_dir, next_job, "read-drift", now, loader=loader)
-    merged = read_with_drift(spark, loader._target(job))
+    merged = read_with_drift(spark, loader.target_of(job))
     order = first_cols + [c for c in merged.columns if c not in first_cols]
     return merged.select(*order)
