@@ -24,7 +24,7 @@ from sluice.operators import profiling, quality, snapshots, versions
 from sluice.plans import catalog, dryrun, history, runs
 from sluice.plans.loads import ALL_MODES, Loader
 from sluice.sources.tables import SOURCE_TABLES, TableFolder
-from sluice.workspace import new_workdir
+from sluice.workspace import new_workdir, scale_settings
 
 # Reports available by name from the command line.
 REPORTS = {
@@ -49,10 +49,12 @@ REPORTS = {
 
 
 def _session() -> SparkSession:
-    return (SparkSession.builder.appName("sluice")
-            .config("spark.sql.adaptive.enabled", "true")
-            .config("spark.sql.adaptive.skewJoin.enabled", "true")
-            .getOrCreate())
+    spark = SparkSession.builder.appName("sluice").getOrCreate()
+    cores = spark.sparkContext.defaultParallelism
+    for k, v in scale_settings(cores, 0).items():
+        if k != "spark.sql.shuffle.partitions" or spark.conf.get(k) == "200":
+            spark.conf.set(k, v)
+    return spark
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -190,9 +190,9 @@ class Loader:
     def plan(self, etl_jobs: DataFrame, conn_profiles: DataFrame, field_maps: DataFrame | None = None,
              job_ids: list[int] | None = None) -> list[Job]:
         """Collect the run plan: one :class:`Job` per catalog row, in job id order."""
-        jobs = self.state.overlay(etl_jobs)
         if job_ids is not None:
-            jobs = jobs.where(F.col("job_id").isin([int(i) for i in job_ids]))
+            etl_jobs = etl_jobs.where(F.col("job_id").isin([int(i) for i in job_ids]))
+        jobs = self.state.overlay(etl_jobs, seq_col="run_seq")
         prof = conn_profiles.select("profile_id", "jdbc_url")
         j = jobs.join(prof, "profile_id", "left")
         if field_maps is not None and self.use_mappings:
@@ -203,8 +203,6 @@ class Loader:
         else:
             j = j.withColumn("fields", F.lit(None).cast("array<struct<map_id:bigint,source_field:string,"
                                                          "destination_field:string>>"))
-        seqs = self.state.current().select("job_id", "run_seq")
-        j = j.join(seqs, "job_id", "left")
         out = []
         for r in j.orderBy("job_id").collect():
             out.append(Job(

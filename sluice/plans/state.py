@@ -57,6 +57,10 @@ class StateTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def exists(self) -> bool:
+        """Whether any state has been committed yet."""
+        return path_exists(self.spark, self.path)
+
     def rows(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], STATE_SCHEMA)
@@ -81,17 +85,25 @@ class StateTable:
             self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def overlay(self, jobs: DataFrame, start_col: str = "start_date_time", end_col: str = "end_date_time",
-                run_col: str = "execution_date") -> DataFrame:
-        """The catalog with each job's newest state overriding its window and stamp."""
+                run_col: str = "execution_date", seq_col: str | None = None) -> DataFrame:
+        """The catalog with each job's newest state overriding its window and stamp.
+
+        With ``seq_col``, the job's last committed ``run_seq`` (NULL before its
+        first run) is added under that name.
+        """
+        if not self.exists():
+            return jobs if seq_col is None else jobs.withColumn(seq_col, F.lit(None).cast("int"))
         cur = self.current().select(
             "job_id", F.col("window_start").alias("_ws"), F.col("window_end").alias("_we"),
-            F.col("last_run_at").alias("_lr"), F.lit(True).alias("_has_state"))
+            F.col("last_run_at").alias("_lr"), F.col("run_seq").alias("_seq"), F.lit(True).alias("_has_state"))
         j = jobs.join(cur, "job_id", "left")
         has = F.col("_has_state").isNotNull()
-        return (j.withColumn(start_col, F.when(has, F.col("_ws")).otherwise(F.col(start_col)))
-                .withColumn(end_col, F.when(has, F.col("_we")).otherwise(F.col(end_col)))
-                .withColumn(run_col, F.when(has, F.col("_lr")).otherwise(F.col(run_col)))
-                .drop("_ws", "_we", "_lr", "_has_state"))
+        out = (j.withColumn(start_col, F.when(has, F.col("_ws")).otherwise(F.col(start_col)))
+               .withColumn(end_col, F.when(has, F.col("_we")).otherwise(F.col(end_col)))
+               .withColumn(run_col, F.when(has, F.col("_lr")).otherwise(F.col(run_col))))
+        if seq_col is not None:
+            out = out.withColumnRenamed("_seq", seq_col)
+        return out.drop("_ws", "_we", "_lr", "_seq", "_has_state")
 
 
 class AttemptLog:

@@ -59,3 +59,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def scale_settings(total_cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark settings for a run over ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` (at least two per core) and AQE coalesces the
+    small ones and splits skewed ones at run time; file scans are split at
+    the same size, so a task's input and its shuffle share fit in executor
+    memory without spilling much.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": size,
+    }

@@ -31,15 +31,6 @@ def txn(spark, mid_dir):
         F.col("created_at").isNull() | (F.col("created_at") < F.lit("2024-02-15").cast("timestamp_ntz")))
 
 
-def _run_twice(start, spark, src_half_a, src_half_b, folder):
-    """Half the files, run, the rest arrive, run again (a restart)."""
-    q = start()
-    q.awaitTermination()
-    src_half_b(folder)
-    q = start()
-    q.awaitTermination()
-
-
 def test_window_append_survives_restart(spark, txn, workdir):
     src = workdir + "/in"
     _split(txn.where("inserted_at < '2024-01-20'"), src, 3)
