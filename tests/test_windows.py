@@ -91,3 +91,21 @@ def test_window_filter_reaches_the_scan(spark, rows, workdir):
     plan = in_window(spark.read.parquet(workdir + "/t"), "ts", D(2024, 6, 1), D(2024, 6, 2))._jdf \
         .queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, mid_dir, duck_mid):
+    from helpers import same_as_sql
+    from sluice.checksql import expected_sql
+    from sluice.plans import extracts, history
+    from sluice.operators import quality
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for name, f in (("load_successive_windows", extracts.load_successive_windows),
+                        ("late_arrival_rows", quality.late_arrival_rows),
+                        ("run_duration_stats", history.run_duration_stats),
+                        ("job_freshness_lag", history.job_freshness_lag)):
+            same_as_sql(f(spark, mid_dir), duck_mid, expected_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
