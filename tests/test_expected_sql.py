@@ -71,6 +71,7 @@ QUERIES = {
     "row_window_upload_run": runs.row_window_upload_run,
     "snapshot_upload_run": runs.snapshot_upload_run,
     "load_plan_dry_run": dryrun.load_plan_dry_run,
+    "late_rows_backfill": history.late_rows_backfill,
 }
 
 
