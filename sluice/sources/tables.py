@@ -44,6 +44,10 @@ class ParquetSource:
     def read(self, table: str, url: str | None = None) -> DataFrame:
         if table is None or (self.tables is not None and table not in self.tables):
             raise MissingSourceTable(f"no source table {table!r}")
+        from sluice.workspace import path_exists
+
+        if not path_exists(self.spark, self.path(table)):
+            raise MissingSourceTable(f"no source table {table!r}")
         try:
             return self.spark.read.parquet(self.path(table))
         except AnalysisException as exc:

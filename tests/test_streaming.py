@@ -73,3 +73,19 @@ def test_job_state_stream_matches_batch(spark, mid_dir, workdir):
     job_state_stream(stream, workdir + "/state", workdir + "/ck").awaitTermination()
     got = job_state_table(spark, workdir + "/state")
     assert bag(got.collect()) == bag(current_state(runs.drop("inserted_at")).collect())
+
+
+def test_dedupe_and_upsert_resume_after_restart(spark, txn, workdir):
+    src = workdir + "/in"
+    early = txn.where("inserted_at < '2024-01-25'")
+    _split(early, src, 2)
+    s = lambda: file_stream(spark, src, schema=txn.schema)
+    table = KeyedTable(spark, workdir + "/keyed", buckets=4)
+    dedupe_stream(s(), workdir + "/dedupe", workdir + "/ck1").awaitTermination()
+    upsert_stream(s(), table, workdir + "/ck2").awaitTermination()
+    _split(txn.where("inserted_at >= '2024-01-25'"), src, 2)      # more files arrive while stopped
+    for _ in range(2):                                             # restart, then restart again with nothing new
+        dedupe_stream(s(), workdir + "/dedupe", workdir + "/ck1").awaitTermination()
+        upsert_stream(s(), table, workdir + "/ck2").awaitTermination()
+    assert bag(spark.read.parquet(workdir + "/dedupe").collect()) == bag(txn.distinct().collect())
+    assert bag(table.read().collect()) == bag(latest_versions(txn).collect())
