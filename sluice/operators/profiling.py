@@ -5,7 +5,10 @@ keys are hot enough to skew a split, how late rows arrive, where to cut a key
 range so parallel readers get equal shares.  Exact figures use ordinary
 aggregates; the cheap estimates use Spark's sketches (HyperLogLog++ for
 distinct counts, Greenwald-Khanna for quantiles), which merge per-task
-partial sketches and never hold a group's rows.
+partial sketches and never hold a group's rows.  The HLL sketches are Spark's
+``hll_sketch_agg``: one compact binary buffer per group (Spark's older
+``approx_count_distinct`` keeps one aggregation field per register word,
+which at 1% error is thousands of fields per column and slow to compile).
 """
 
 from __future__ import annotations
@@ -16,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from sluice.functions.sketch import approx_distinct
 from sluice.functions.timeutil import seconds_between
 from sluice.operators.windows import qcol
 from sluice.sources.tables import TableFolder
 
-# Relative standard deviation asked of HyperLogLog++ (about 16k registers per sketch).
-HLL_RSD = 0.01
+# HLL sketch size: 2**16 registers, about 0.4% standard error per estimate.
+HLL_LG_K = 16
 # Below this estimate a column's distinct count is recounted exactly (cheap: few values).
 EXACT_BELOW = 1_000
 # Greenwald-Khanna accuracy for quantiles: rank error at most 1/accuracy of the group.
@@ -39,14 +43,15 @@ def column_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(pairs).alias("p")).select("p.*")
 
 
-def approx_distinct_per_column(df: DataFrame, rsd: float = HLL_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per column: an HLL++ estimate of distinct non-NULL values.
+def approx_distinct_per_column(df: DataFrame, lg_k: int = HLL_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per column: an HLL sketch estimate of distinct non-NULL values.
 
     Columns estimated below ``exact_below`` are recounted exactly in a second,
     cheap aggregate (their few values collapse in the map-side partial
     aggregation), so small cardinalities are exact.
     """
-    est = df.agg(*[F.approx_count_distinct(qcol(c), rsd).alias(c) for c in df.columns]).collect()[0].asDict()
+    est = df.agg(*[approx_distinct(qcol(f.name), f.dataType, lg_k).alias(f.name)
+                   for f in df.schema.fields]).collect()[0].asDict()
     low = [c for c in df.columns if est[c] < exact_below]
     if low:
         exact = df.agg(*[F.countDistinct(qcol(c)).alias(c) for c in low]).collect()[0].asDict()
@@ -82,18 +87,19 @@ def daily_volumes(df: DataFrame, cursor: str = "created_at", key: str = "txn_id"
 
 
 def approx_distinct_per_day(df: DataFrame, cursor: str = "created_at", key: str = "account_id",
-                            rsd: float = HLL_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+                            lg_k: int = 14, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Per calendar day: an estimate of distinct non-NULL ``key`` values.
 
-    HyperLogLog++ sketches per day carry the large days.  A few hash
-    collisions can move a small count by several percent, so days estimated
-    below ``exact_below`` are recounted exactly; their (day, key) pairs are
-    few, and partial aggregation collapses them before the shuffle.  The list
-    of small days is bounded by the calendar.
+    One HLL sketch per day (2**14 registers, about 0.8% standard error)
+    carries the large days.  A few hash collisions could still move a small
+    count by several percent, so days estimated below ``exact_below`` are
+    recounted exactly; their (day, key) pairs are few, and partial
+    aggregation collapses them before the shuffle.  The list of small days is
+    bounded by the calendar.
     """
     c = F.col(cursor)
     days = df.where(c.isNotNull()).withColumn("day", F.to_date(c))
-    est = days.groupBy("day").agg(F.approx_count_distinct(key, rsd).alias("approx_accounts"))
+    est = days.groupBy("day").agg(approx_distinct(F.col(key), df.schema[key].dataType, lg_k).alias("approx_accounts"))
     small = [r["day"] for r in est.where(F.col("approx_accounts") < exact_below).select("day").collect()]
     if not small:
         return est
