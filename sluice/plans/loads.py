@@ -425,7 +425,7 @@ def count_window_rows(loader: Loader, jobs: list[Job], scratch: str) -> DataFram
     spark = loader.spark
 
     def countable(j: Job) -> bool:
-        cols = loader.source.columns(j.table_name, j.source_url) if j.table_name is not None else None
+        cols = loader._columns(j) if j.table_name is not None else None
         return (j.is_incremental == 1 and cols is not None and j.incremental_field in cols
                 and j.start is not None and j.end is not None)
 

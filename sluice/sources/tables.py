@@ -30,13 +30,16 @@ class ParquetSource:
     ``tables`` restricts the names the source serves; when omitted, any data
     set present in the folder is served.  The URL prefix is accepted and
     ignored: one folder stands in for every database of the catalog.
+
+    A source instance lists each table's files once and keeps that listing,
+    so all jobs of one run read the same files; use a new instance per run.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Iterable[str] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.tables = None if tables is None else frozenset(tables)
-        self._schemas: dict[str, object] = {}
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -44,14 +47,18 @@ class ParquetSource:
     def read(self, table: str, url: str | None = None) -> DataFrame:
         if table is None or (self.tables is not None and table not in self.tables):
             raise MissingSourceTable(f"no source table {table!r}")
+        if table in self._frames:
+            return self._frames[table]
         from sluice.workspace import path_exists
 
         if not path_exists(self.spark, self.path(table)):
             raise MissingSourceTable(f"no source table {table!r}")
         try:
-            return self.spark.read.parquet(self.path(table))
+            df = self.spark.read.parquet(self.path(table))
         except AnalysisException as exc:
             raise MissingSourceTable(f"no source table {table!r}") from exc
+        self._frames[table] = df
+        return df
 
     def columns(self, table: str, url: str | None = None) -> list[str] | None:
         """Column names of ``table``, or ``None`` if the source lacks it."""
