@@ -16,6 +16,8 @@ def ts_literal(value: dt.datetime | dt.date | str, dtype: DataType | None = None
     down.  Casting the bound rather than the column keeps the filter prunable.
     """
     if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            raise TypeError("window bounds are wall-clock times; pass a naive datetime")
         text = value.isoformat(sep=" ")
     elif isinstance(value, dt.date):
         text = value.isoformat() + " 00:00:00"

@@ -43,7 +43,7 @@ from sluice.operators.mapping import MappingError, rename_mapped, resolve_mappin
 from sluice.operators.windows import in_window
 from sluice.plans.catalog import FULL, SKIP, SNAPSHOT, WINDOW
 from sluice.plans.state import AttemptLog, StateTable
-from sluice.sinks.parquet import write_counted
+from sluice.sinks.parquet import DRIFT_SCHEMA, drift_report, write_counted
 from sluice.workspace import path_exists
 
 # Report statuses.
@@ -67,6 +67,10 @@ class LoadError(RuntimeError):
     """A job that cannot be loaded; raised by single-job loads."""
 
 
+class DriftError(LoadError):
+    """An append whose columns would change the type of a column already stored."""
+
+
 @dataclass
 class Job:
     """One planned job: its catalog row with state applied, profile URL and mapping."""
@@ -156,13 +160,22 @@ class Loader:
     ``on_replay="replace"``, window jobs write one partition per window, so a
     rerun of a window that was written but never committed replaces that
     window's rows instead of appending them again.
+
+    Before each append to an existing target the stored and incoming schemas
+    are compared (from file footers).  Differences are kept and written
+    beside the run report; with ``on_drift="fail"`` an append that would
+    change a stored column's type fails the job before anything is written.
     """
 
     def __init__(self, spark: SparkSession, source, state_path: str, target_root: str | None = None,
                  modes: frozenset[str] = ALL_MODES, use_mappings: bool = True, on_replay: str = "append",
-                 max_parallel: int = 8, step_days: int = 1):
+                 max_parallel: int = 8, step_days: int = 1, on_drift: str = "record"):
         if on_replay not in ("append", "replace"):
             raise ValueError("on_replay is 'append' or 'replace'")
+        if on_drift not in ("record", "fail"):
+            raise ValueError("on_drift is 'record' or 'fail'")
+        self.on_drift = on_drift
+        self.drift: list[tuple] = []
         self.spark = spark
         self.source = source
         self.state = StateTable(spark, f"{state_path.rstrip('/')}/job_state")
@@ -266,10 +279,21 @@ class Loader:
         """The folder this loader writes ``job``'s target to."""
         return physical_path(job.target_path, self.target_root)
 
+    def _check_drift(self, job: Job, path: str, df: DataFrame) -> None:
+        if not path_exists(self.spark, path):
+            return
+        stored = self.spark.read.parquet(path).drop(WINDOW_PARTITION).schema
+        diffs = [(job.job_id, *d) for d in drift_report(stored, df.schema) if d[3] != "same"]
+        with self._queue_lock:
+            self.drift.extend(diffs)
+        if self.on_drift == "fail" and any(d[4] == "changed" for d in diffs):
+            raise DriftError(f"job {job.job_id} would change column types in {path}")
+
     def _write(self, job: Job, mode: str, df: DataFrame) -> int:
         path = self.target_of(job)
         if mode == FULL:
             return write_counted(df, path, "overwrite")
+        self._check_drift(job, path, df)
         if mode == WINDOW and self.on_replay == "replace":
             tagged = df.withColumn(WINDOW_PARTITION, F.lit(job.start.isoformat(sep="T")))
             return write_counted(tagged, path, "overwrite", partition_by=[WINDOW_PARTITION], dynamic=True)
@@ -402,6 +426,9 @@ class Loader:
         df = self.spark.createDataFrame([o.row() for o in outcomes], REPORT_SCHEMA)
         if reports_dir:
             df.coalesce(1).write.mode("overwrite").parquet(f"{reports_dir.rstrip('/')}/run_report")
+            if self.drift:
+                (self.spark.createDataFrame(self.drift, "job_id bigint, " + DRIFT_SCHEMA)
+                 .coalesce(1).write.mode("overwrite").parquet(f"{reports_dir.rstrip('/')}/drift"))
         return df
 
     def read_target(self, job: Job, schema=None) -> DataFrame:

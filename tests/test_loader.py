@@ -148,3 +148,16 @@ def test_empty_target_name_fails_before_writing(spark, world):
     j = jobs.withColumn("hdfs_file_name", F.when(F.col("job_id") == 10, F.lit("  ")).otherwise(F.col("hdfs_file_name")))
     out = loader.run(loader.plan(j, profiles, maps, [10]), D(2024, 3, 1))[0]
     assert out.status == FAILED and out.reason == "empty_target"
+
+
+def test_drift_is_recorded_and_can_stop_an_append(spark, world):
+    src, work, jobs, maps, profiles = world
+    # Job 50's target first receives rows of another shape: two columns with other types.
+    for mode, expect in (("record", LOADED), ("fail", FAILED)):
+        loader = Loader(spark, ParquetSource(spark, src), state_path=f"{work}/{mode}/s",
+                        target_root=f"{work}/{mode}/t", on_drift=mode)
+        job = loader.plan(jobs, profiles, maps, [50])[0]
+        spark.createDataFrame([("x", 1)], "label string, key string").write.parquet(loader.target_of(job))
+        out = loader.run(loader.plan(jobs, profiles, maps, [50]), D(2024, 3, 1), "continue")[0]
+        assert out.status == expect
+        assert ("key", "string", "bigint", "changed") in [d[1:] for d in loader.drift]
