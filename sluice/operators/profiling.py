@@ -197,41 +197,50 @@ def volume_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataF
 
 
 def column_profile_job(spark: SparkSession, data_dir: str, table: str = "txn_log") -> DataFrame:
+    """NULLs and exact distinct values per column of a table."""
     return column_profile(TableFolder(spark, data_dir)(table))
 
 
 def approx_column_distinct(spark: SparkSession, data_dir: str, table: str = "txn_log") -> DataFrame:
+    """Estimated distinct values per column of a table, exact for small counts."""
     return approx_distinct_per_column(TableFolder(spark, data_dir)(table))
 
 
 def top_keys_by_rows(spark: SparkSession, data_dir: str, key: str = "merchant_id", k: int = 10) -> DataFrame:
+    """The keys holding the most rows and their share, to expose skew before splitting a load."""
     return top_keys(TableFolder(spark, data_dir)("txn_log"), key, k)
 
 
 def daily_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business day: rows, distinct transactions, midnight rows and late rows."""
     return daily_volumes(TableFolder(spark, data_dir)("txn_log"))
 
 
 def approx_distinct_accounts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active accounts per business day."""
     return approx_distinct_per_day(TableFolder(spark, data_dir)("txn_log"))
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of arrival lag per month."""
     return arrival_lag_quantiles(TableFolder(spark, data_dir)("txn_log"))
 
 
 def partition_bounds_for_parallel_scan(spark: SparkSession, data_dir: str, n: int = 16, key: str = "txn_id"
                                        ) -> DataFrame:
+    """Split points on a key that give parallel readers ranges of about equal row count."""
     bounds = split_points(TableFolder(spark, data_dir)("txn_log"), key, n)
     return spark.createDataFrame([(i + 1, int(b)) for i, b in enumerate(bounds)], f"bound_no int, {key} bigint")
 
 
 def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20240601) -> DataFrame:
+    """A repeatable Bernoulli sample of the transaction log."""
     return sample(TableFolder(spark, data_dir)("txn_log"), fraction, seed)
 
 
 def volume_anomaly_flags(spark: SparkSession, data_dir: str, first_day=dt.date(2024, 1, 1),
                          last_day=dt.date(2024, 12, 31)) -> DataFrame:
+    """Days whose row count departs sharply from the preceding four weeks."""
     daily = daily_counts_calendar(TableFolder(spark, data_dir)("txn_log"), first_day, last_day)
     return volume_anomalies(daily)
 

@@ -71,6 +71,7 @@ def quarantine_unloadable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_rows(spark: SparkSession, data_dir: str, hours: int = 2) -> DataFrame:
+    """Rows that reached the source more than ``hours`` after their business time."""
     return late_rows(TableFolder(spark, data_dir)("txn_log"), dt.timedelta(hours=hours))
 
 

@@ -227,25 +227,30 @@ def scan_job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_load_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog job's load mode (full, window, snapshot or skip)."""
     return route_load_mode(TableFolder(spark, data_dir)("etl_jobs"))
 
 
 def lookup_connection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job with its connection profile's host and URL prefix, without credentials."""
     t = TableFolder(spark, data_dir)
     return lookup_connection(t("etl_jobs"), t("conn_profiles"))
 
 
 def join_job_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's field mapping as one list ordered by map id, and its length."""
     t = TableFolder(spark, data_dir)
     return gather_mappings(t("etl_jobs"), t("field_maps"))
 
 
 def resolve_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's target path, source URL and qualified table name, from catalog text as stored."""
     t = TableFolder(spark, data_dir)
     return resolve_locations(t("etl_jobs"), t("conn_profiles"))
 
 
 def filter_due_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs whose source table changed inside their own window, with the times compared."""
     jobs = TableFolder(spark, data_dir)("etl_jobs")
     return filter_due(jobs).select("job_id", "table_name", "source_updated_at", "start_date_time", "end_date_time")
 
@@ -287,6 +292,7 @@ def validate_catalog_job(spark: SparkSession, data_dir: str, reports_dir: str |
 
 
 def validate_field_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unusable or conflicting mapping row, once per problem."""
     t = TableFolder(spark, data_dir)
     return validate_field_maps(t("field_maps"), t("etl_jobs"), source_columns_of(spark, data_dir))
 
