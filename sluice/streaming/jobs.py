@@ -36,7 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sluice.operators.versions import KeyedTable
 from sluice.operators.windows import window_condition
 from sluice.functions.timeutil import shift_days
-from sluice.workspace import new_workdir, path_exists
+from sluice.workspace import new_workdir, path_exists, path_is_dir
 
 
 def file_stream(spark: SparkSession, folder: str, file_filter: str | None = None, schema=None,
@@ -200,8 +200,17 @@ def job_state_table(spark: SparkSession, target: str) -> DataFrame:
 # Table-level jobs: follow a table's files in a folder
 
 
-TXN_FILES = "txn_log.parquet"
-RUNS_FILES = "load_runs.parquet"
+def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Follow table ``table`` of ``data_dir`` as a file stream.
+
+    A table stored as a folder of files is followed as that folder, at most
+    ``max_files_per_trigger`` files per micro-batch; a table stored as one
+    file is picked out of ``data_dir`` by its name.
+    """
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if path_is_dir(spark, path):
+        return file_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return file_stream(spark, data_dir, f"{table}.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def _await(q) -> None:
@@ -214,7 +223,7 @@ def stream_window_append(spark: SparkSession, data_dir: str, start=dt.datetime(2
                          end=dt.datetime(2024, 6, 2), column: str = "created_at") -> DataFrame:
     """Follow the transaction files and append a window job's rows; return the target."""
     work = new_workdir(spark, "stream-window")
-    _await(window_append_stream(file_stream(spark, data_dir, TXN_FILES), f"{work}/target", f"{work}/checkpoint",
+    _await(window_append_stream(table_stream(spark, data_dir, "txn_log"), f"{work}/target", f"{work}/checkpoint",
                                 column, start, end))
     return spark.read.parquet(f"{work}/target")
 
@@ -222,7 +231,7 @@ def stream_window_append(spark: SparkSession, data_dir: str, start=dt.datetime(2
 def stream_daily_counts_with_lateness(spark: SparkSession, data_dir: str, allowed_days: int = 1) -> DataFrame:
     """Follow the transaction files and count on-time and dropped rows per business day."""
     work = new_workdir(spark, "stream-lateness")
-    _await(lateness_counts_stream(file_stream(spark, data_dir, TXN_FILES), f"{work}/partials",
+    _await(lateness_counts_stream(table_stream(spark, data_dir, "txn_log"), f"{work}/partials",
                                   f"{work}/checkpoint", allowed_days=allowed_days))
     return lateness_counts(spark, f"{work}/partials")
 
@@ -230,7 +239,7 @@ def stream_daily_counts_with_lateness(spark: SparkSession, data_dir: str, allowe
 def stream_dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the transaction files and write each distinct row once; return the target."""
     work = new_workdir(spark, "stream-dedupe")
-    _await(dedupe_stream(file_stream(spark, data_dir, TXN_FILES), f"{work}/target", f"{work}/checkpoint"))
+    _await(dedupe_stream(table_stream(spark, data_dir, "txn_log"), f"{work}/target", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/target")
 
 
@@ -238,12 +247,12 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the transaction files and keep the latest version per transaction."""
     work = new_workdir(spark, "stream-upsert")
     table = KeyedTable(spark, f"{work}/table")
-    _await(upsert_stream(file_stream(spark, data_dir, TXN_FILES), table, f"{work}/checkpoint"))
+    _await(upsert_stream(table_stream(spark, data_dir, "txn_log"), table, f"{work}/checkpoint"))
     return table.read()
 
 
 def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the run-log files and keep each job's current load state."""
     work = new_workdir(spark, "stream-job-state")
-    _await(job_state_stream(file_stream(spark, data_dir, RUNS_FILES), f"{work}/state", f"{work}/checkpoint"))
+    _await(job_state_stream(table_stream(spark, data_dir, "load_runs"), f"{work}/state", f"{work}/checkpoint"))
     return job_state_table(spark, f"{work}/state")

@@ -80,3 +80,11 @@ def scale_settings(total_cores: int, input_bytes: int, target_partition_bytes: i
         "spark.sql.shuffle.partitions": str(shuffle),
         "spark.sql.files.maxPartitionBytes": size,
     }
+
+
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table stored as many files)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
