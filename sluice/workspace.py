@@ -61,14 +61,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def scale_settings(total_cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def scale_settings(total_cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20,
+                   large_stream_state: bool = False) -> dict[str, str]:
     """Spark settings for a run over ``input_bytes`` on ``total_cores`` cores.
 
     Shuffles start with enough partitions that each holds about
     ``target_partition_bytes`` (at least two per core) and AQE coalesces the
     small ones and splits skewed ones at run time; file scans are split at
     the same size, so a task's input and its shuffle share fit in executor
-    memory without spilling much.
+    memory without spilling much.  With ``large_stream_state`` streaming
+    state (the dedupe keys) lives in RocksDB on local disk instead of the
+    JVM heap; it is slower for small state and set before a stream's first
+    start, since a checkpoint keeps its state store kind.
     """
     shuffle = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
     size = str(target_partition_bytes)
@@ -79,6 +83,8 @@ def scale_settings(total_cores: int, input_bytes: int, target_partition_bytes: i
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
         "spark.sql.shuffle.partitions": str(shuffle),
         "spark.sql.files.maxPartitionBytes": size,
+        **({"spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"} if large_stream_state else {}),
     }
 
 
