@@ -224,8 +224,12 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92) -> lis
     return out
 
 
-def catch_up_to_now(spark: SparkSession, data_dir: str, job_ids=(101, 104, 105), now=DEFAULT_NOW) -> DataFrame:
-    """Run each listed window job until it has caught up to ``now``; one row per run."""
+def catch_up_to_now(spark: SparkSession, data_dir: str, job_ids=(101, 104, 105), now=DEFAULT_NOW,
+                    chunk: int = 92) -> DataFrame:
+    """Run each listed window job until it has caught up to ``now``; one row per run.
+
+    ``chunk`` runs share one scan and one write; state is committed after each chunk.
+    """
     loader, t, _ = make_loader(spark, data_dir, "catch-up", use_mappings=False)
     plan = loader.plan(t("etl_jobs"), t("conn_profiles"), None, list(job_ids))
     rows = []
@@ -235,7 +239,7 @@ def catch_up_to_now(spark: SparkSession, data_dir: str, job_ids=(101, 104, 105),
         by_target.setdefault(loader.target_of(job), []).append(job)
 
     def run_group(jobs):
-        return [r for job in jobs for r in catch_up(loader, job, parse_ts(now))]
+        return [r for job in jobs for r in catch_up(loader, job, parse_ts(now), chunk)]
 
     with ThreadPoolExecutor(max_workers=loader.max_parallel) as pool:
         for part in pool.map(run_group, by_target.values()):

@@ -69,3 +69,23 @@ def test_successive_windows_match_brute_force(spark, times, start_offset_h, widt
 def times_in(times, s, e, half_open):
     return [(i, t) for i, t in enumerate(times)
             if t is not None and s <= t and (t < e if half_open else t <= e)]
+
+
+def test_catch_up_resumes_from_committed_state(spark, small_dir):
+    from sluice.plans.runs import catch_up
+
+    t = TableFolder(spark, small_dir)
+    whole, _, _ = make_loader(spark, small_dir, "catch-whole", use_mappings=False)
+    job = whole.plan(t("etl_jobs"), t("conn_profiles"), None, [101])[0]
+    all_runs = catch_up(whole, job, D(2024, 8, 1), chunk=10)
+    whole.flush()
+
+    parts, _, _ = make_loader(spark, small_dir, "catch-parts", use_mappings=False)
+    job = parts.plan(t("etl_jobs"), t("conn_profiles"), None, [101])[0]
+    first = catch_up(parts, job, D(2024, 7, 1), chunk=7)
+    parts.flush()
+    resumed = parts.plan(t("etl_jobs"), t("conn_profiles"), None, [101])[0]   # a restart reads committed state
+    rest = catch_up(parts, resumed, D(2024, 8, 1), chunk=7)
+    parts.flush()
+    assert first + rest == all_runs
+    assert bag(parts.read_target(resumed).collect()) == bag(whole.read_target(job).collect())
