@@ -1,8 +1,10 @@
 """Time-window selection of source rows.
 
 A window job loads the rows whose cursor column lies in ``[start, end]``
-(both bounds inclusive, the loader's default) or ``[start, end)`` (half-open,
-which loads every row at most once across consecutive windows).  After each
+(both bounds inclusive, the loader's default), ``[start, end)`` (half-open,
+which loads every row at most once across consecutive windows) or
+``(start, end]`` (left-open: the watermark form, loading everything after
+the last mark up to and including the new one).  After each
 run the window moves on by a fixed step, one day by default.
 
 The window filter is a plain ``where`` on the scan, so Catalyst pushes both
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.timeutil import ts_literal
 
-CLOSED, HALF_OPEN = "closed", "half_open"
+# Window bounds: [start, end], [start, end) and (start, end].
+CLOSED, HALF_OPEN, LEFT_OPEN = "closed", "half_open", "left_open"
 
 
 def qcol(name: str) -> Column:
@@ -43,6 +46,8 @@ def window_condition(df: DataFrame, column: str, start, end, bounds: str = CLOSE
     lo, hi = ts_literal(start, dtype), ts_literal(end, dtype)
     if bounds == HALF_OPEN:
         return (c >= lo) & (c < hi)
+    if bounds == LEFT_OPEN:
+        return (c > lo) & (c <= hi)
     return (c >= lo) & (c <= hi)
 
 
@@ -77,7 +82,11 @@ def window_numbers(df: DataFrame, column: str, start, end, n: int, step: dt.time
         raise ValueError("the window step must be positive")
     from_start = _micros_since(c, ts_literal(start, dtype))
     from_end = _micros_since(c, ts_literal(end, dtype))
-    last = _floor_div(from_start, step_us)
+    if bounds == LEFT_OPEN:
+        # start + w*step < t  <=>  w <= ceil((t - start)/step) - 1
+        last = -_floor_div(-from_start, step_us) - 1
+    else:
+        last = _floor_div(from_start, step_us)
     if bounds == HALF_OPEN:
         first = _floor_div(from_end, step_us) + 1
     else:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.timeutil import parse_ts
-from sluice.operators.windows import CLOSED, successive_windows
+from sluice.operators.windows import CLOSED, LEFT_OPEN, successive_windows
 from sluice.plans.catalog import FULL, WINDOW
 from sluice.plans.loads import (
     ALL_MODES,
@@ -181,7 +181,7 @@ def stamp_execution(spark: SparkSession, data_dir: str, job_ids=(101, 104, 301),
 # Catch-up and shared targets
 
 
-def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92) -> list[tuple]:
+def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92, bounds: str = CLOSED) -> list[tuple]:
     """Run a window job again and again until its window end reaches ``now``.
 
     Runs are executed ``chunk`` at a time as one scan and one write: the rows
@@ -202,7 +202,7 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92) -> lis
     while job.end < now:
         remaining = math.ceil((now - job.end) / step)
         n = min(chunk, remaining)
-        tagged = successive_windows(source, job.incremental_field, job.start, job.end, n, step, CLOSED, "_run")
+        tagged = successive_windows(source, job.incremental_field, job.start, job.end, n, step, bounds, "_run")
         # The chunk is one write into one partition named by its first window,
         # so replaying an uncommitted chunk replaces exactly what it wrote.
         tagged = tagged.withColumn(WINDOW_PARTITION, F.lit(job.start.isoformat(sep="T")))
@@ -270,3 +270,27 @@ def read_target_with_drift(spark: SparkSession, data_dir: str, first_job: int =
     merged = read_with_drift(spark, loader.target_of(job))
     order = first_cols + [c for c in merged.columns if c not in first_cols]
     return merged.select(*order)
+
+
+def arrival_watermark_load(spark: SparkSession, data_dir: str, job_id: int = 104, runs: int = 30,
+                           chunk: int = 92) -> DataFrame:
+    """Load a job by arrival watermark: each daily run takes the rows that arrived
+    after the previous run's mark, up to and including its own.
+
+    The job's cursor must be an arrival stamp (when the row reached the
+    source, like ``inserted_at``), so every row with a stamp up to a mark has
+    arrived by the time that mark is taken.  Run ``k`` loads ``(W + (k-1) days,
+    W + k days]`` from the job's window start ``W``: consecutive runs neither
+    overlap nor leave gaps, and a late row lands in the run after it arrives
+    instead of being skipped.  One row per run: job, run number, the two
+    marks and rows written.
+    """
+    loader, t, _ = make_loader(spark, data_dir, "arrival-watermark", use_mappings=False)
+    job = loader.plan(t("etl_jobs"), t("conn_profiles"), None, [job_id])[0]
+    if job.start is None:
+        raise LoadError(f"job {job_id} has no starting mark")
+    job.end = job.start + loader.step
+    out = catch_up(loader, job, job.start + (runs + 1) * loader.step, chunk, LEFT_OPEN)
+    loader.flush()
+    return spark.createDataFrame(out, "job_id bigint, run_no int, watermark_from timestamp_ntz, "
+                                      "watermark_to timestamp_ntz, rows_written bigint")

@@ -72,6 +72,7 @@ QUERIES = {
     "snapshot_upload_run": runs.snapshot_upload_run,
     "load_plan_dry_run": dryrun.load_plan_dry_run,
     "late_rows_backfill": history.late_rows_backfill,
+    "arrival_watermark_load": runs.arrival_watermark_load,
 }
 
 

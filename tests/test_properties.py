@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from helpers import bag
-from sluice.operators.windows import CLOSED, HALF_OPEN, successive_windows
+from sluice.operators.windows import CLOSED, HALF_OPEN, LEFT_OPEN, successive_windows
 from sluice.plans.extracts import read_key_ranges
 from sluice.plans.runs import load_single, make_loader
 from sluice.operators.profiling import split_points
@@ -51,10 +51,9 @@ def test_key_range_scan_has_a_partition_per_range(spark, small_dir):
     start_offset_h=st.integers(min_value=-48, max_value=48),
     width_h=st.integers(min_value=0, max_value=80),
     n=st.integers(min_value=1, max_value=6),
-    half_open=st.booleans(),
+    bounds=st.sampled_from([CLOSED, HALF_OPEN, LEFT_OPEN]),
 )
-def test_successive_windows_match_brute_force(spark, times, start_offset_h, width_h, n, half_open):
-    bounds = HALF_OPEN if half_open else CLOSED
+def test_successive_windows_match_brute_force(spark, times, start_offset_h, width_h, n, bounds):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id bigint, ts timestamp_ntz")
     start = D(2024, 6, 1) + dt.timedelta(hours=start_offset_h)
     end = start + dt.timedelta(hours=width_h)
@@ -62,13 +61,18 @@ def test_successive_windows_match_brute_force(spark, times, start_offset_h, widt
     want = []
     for w in range(n):
         s, e = start + dt.timedelta(days=w), end + dt.timedelta(days=w)
-        want += [tuple(r) + (w,) for r in times_in(times, s, e, half_open)]
+        want += [tuple(r) + (w,) for r in times_in(times, s, e, bounds)]
     assert got == bag(want)
 
 
-def times_in(times, s, e, half_open):
-    return [(i, t) for i, t in enumerate(times)
-            if t is not None and s <= t and (t < e if half_open else t <= e)]
+def times_in(times, s, e, bounds):
+    def inside(t):
+        if bounds == HALF_OPEN:
+            return s <= t < e
+        if bounds == LEFT_OPEN:
+            return s < t <= e
+        return s <= t <= e
+    return [(i, t) for i, t in enumerate(times) if t is not None and inside(t)]
 
 
 def test_catch_up_resumes_from_committed_state(spark, small_dir):
