@@ -138,6 +138,16 @@ class CompactionResult:
     replaced_folder: str
 
 
+def partition_columns(path: str, files: list[str]) -> list[str]:
+    """Names of the ``key=value`` folders between ``path`` and its data files."""
+    if not files:
+        return []
+    root = path.rstrip("/").split("://")[-1].lstrip("/")
+    rel = files[0].split("://")[-1].lstrip("/")
+    rel = rel[rel.find(root) + len(root):] if root in rel else rel
+    return [seg.split("=", 1)[0] for seg in rel.strip("/").split("/")[:-1] if "=" in seg]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -159,15 +169,22 @@ def compact(spark: SparkSession, path: str, max_rows_per_file: int = MAX_RECORDS
     else a round-robin ``repartition`` into the computed file count.
     """
     src = spark.read.parquet(path)
-    files_before = len(src.inputFiles())
+    files = src.inputFiles()
+    files_before = len(files)
     rows = src.count()
     per_file = min(max_rows_per_file, target_rows_per_file or max_rows_per_file)
     n_files = max(1, math.ceil(rows / per_file))
-    out = src.repartition(n_files) if src.rdd.getNumPartitions() < n_files else src.coalesce(n_files)
+    parts = partition_columns(path, files)
     tag = uuid.uuid4().hex[:12]
     staged = f"{path.rstrip('/')}.compact-{tag}"
     replaced = f"{path.rstrip('/')}.replaced-{tag}"
-    _writer(out, "errorifexists", max_rows_per_file).parquet(staged)
+    if parts:
+        # Keep the folder's partition layout: files are merged within each partition.
+        out = src.hint("rebalance", *parts)
+        _writer(out, "errorifexists", max_rows_per_file).partitionBy(*parts).parquet(staged)
+    else:
+        out = src.repartition(n_files) if src.rdd.getNumPartitions() < n_files else src.coalesce(n_files)
+        _writer(out, "errorifexists", max_rows_per_file).parquet(staged)
     fs, hpath, jvm = _fs(spark, path)
     if not fs.rename(hpath, jvm.org.apache.hadoop.fs.Path(replaced)):
         raise OSError(f"could not move {path} aside")

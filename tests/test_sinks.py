@@ -83,3 +83,17 @@ def test_compaction_bounds_rows_per_file(spark, rows, workdir):
     result = compact(spark, path, max_rows_per_file=5)
     per_file = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
     assert 3 <= result.files_after <= 4 and all(r["count"] <= 5 for r in per_file)
+
+
+def test_compaction_keeps_partition_layout(spark, rows, workdir):
+    path = workdir + "/t"
+    for day in (1, 2, 3):
+        write_daily_partitions(rows, path, "ts", D(2024, 6, day), 1)
+        write_daily_partitions(rows, path, "ts", D(2024, 6, day), 1)   # replays add no rows
+    before = bag(spark.read.parquet(path).collect())
+    compact(spark, path)
+    after = spark.read.parquet(path)
+    assert "load_date" in after.columns and bag(after.collect()) == before
+    # Only partition folders and bookkeeping files (_SUCCESS and its checksum) at the top.
+    assert all(name.startswith(("load_date=", "_", ".")) for name in os.listdir(path))
+    assert len([n for n in os.listdir(path) if n.startswith("load_date=")]) == 3
