@@ -71,10 +71,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a target folder; with ``schema`` an empty or absent target reads as no rows."""
     if schema is not None:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
+        from sluice.workspace import path_exists
+
+        if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
     return spark.read.parquet(path)
 
 

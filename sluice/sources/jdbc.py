@@ -75,6 +75,10 @@ class JdbcSource:
         self.fetchsize = fetchsize
         self.prefer_ntz = prefer_timestamp_ntz
         self.partitioning = dict(partitioning or {})
+        # One relation per (url, table) and run: partitioned tables ask the
+        # database for their key bounds once, and every job of the run reads
+        # the same ranges.  Use a new source per run.
+        self._frames: dict[tuple[str, str], DataFrame] = {}
 
     def _reader(self, url: str):
         r = (self.spark.read.format("jdbc").option("url", url)
@@ -92,6 +96,11 @@ class JdbcSource:
         """
         if url is None:
             raise MissingSourceTable("a JDBC read needs the source URL")
+        if (url, table) not in self._frames:
+            self._frames[(url, table)] = self._load(table, url)
+        return self._frames[(url, table)]
+
+    def _load(self, table: str, url: str) -> DataFrame:
         spec = self.partitioning.get(table)
         if spec is None:
             return self._reader(url).option("dbtable", table).load()
