@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -206,7 +207,7 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92, bounds
         # The chunk is one write into one partition named by its first window,
         # so replaying an uncommitted chunk replaces exactly what it wrote.
         tagged = tagged.withColumn(WINDOW_PARTITION, F.lit(job.start.isoformat(sep="T")))
-        obs = Observation(f"catchup_{job.job_id}_{job.run_seq}")
+        obs = Observation(f"catchup_{job.job_id}_{uuid.uuid4().hex[:12]}")
         counted = tagged.observe(obs, *[F.count(F.when(F.col("_run") == i, True)).alias(f"r{i}") for i in range(n)])
         (counted.drop("_run").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", "1000000").partitionBy(WINDOW_PARTITION)
