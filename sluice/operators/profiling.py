@@ -163,8 +163,24 @@ def volume_anomalies(daily: DataFrame, lookback: int = 28, threshold: float = 3.
                       .alias("flagged"))
 
 
+def complete_days(daily: DataFrame, lookback: int = 28, floor: float = 0.5) -> DataFrame:
+    """``daily`` without each series' incomplete tail.
+
+    A series ends where the data stops arriving, so its last days can hold a
+    fraction of their rows.  A day is complete when it holds at least
+    ``floor`` times the mean of the ``lookback`` days before it; days after a
+    series' last complete day are dropped.  Per-series windows hold one row
+    per day, so they are bounded by the calendar.
+    """
+    w = W.partitionBy("series").orderBy("day")
+    mean_before = F.avg("rows").over(w.rowsBetween(-lookback, -1))
+    flagged = daily.withColumn("_ok", F.col("rows") >= F.lit(floor) * F.coalesce(mean_before, F.col("rows")))
+    last_ok = flagged.where("_ok").groupBy("series").agg(F.max("day").alias("_last_ok"))
+    return flagged.join(last_ok, "series").where(F.col("day") <= F.col("_last_ok")).drop("_ok", "_last_ok")
+
+
 def volume_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
-    """Forecast rows per day for ``horizon`` days after the last day of ``daily``.
+    """Forecast rows per day for ``horizon`` days after the last complete day of ``daily``.
 
     ``daily`` holds ``series, day, rows`` with every calendar day present.
     The forecast for a day is the mean of the same weekday over the last
@@ -172,6 +188,7 @@ def volume_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataF
     by the trend of the last ``weeks`` weeks against the ``weeks`` before.
     Low and high are the smallest and largest of those same-weekday values.
     """
+    daily = complete_days(daily)
     last = daily.groupBy("series").agg(F.max("day").alias("_last"))
     d = daily.join(last, "series")
     span = weeks * 7
@@ -250,8 +267,8 @@ def forecast_load_volume(spark: SparkSession, data_dir: str, horizon: int = 7) -
 
     Active jobs are the catalog's window jobs on ``txn_log`` that have an ok
     run in the run history.  Each job's history is the exact daily volume of
-    its cursor column, from its first ok window to the end of the data; the
-    forecast starts the day after.
+    its cursor column, from its first ok window to its last complete day
+    (see :func:`complete_days`); the forecast starts the day after.
     """
     t = TableFolder(spark, data_dir)
     txn = t("txn_log")

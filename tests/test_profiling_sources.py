@@ -83,3 +83,18 @@ def test_top_keys_and_sample(spark, mid_dir):
     n = txn.count()
     assert sorted(map(tuple, s1), key=repr) == sorted(map(tuple, s2), key=repr)
     assert abs(len(s1) - n * 0.01) <= 4 * (n * 0.01 * 0.99) ** 0.5 + 1
+
+
+def test_incomplete_tail_is_dropped_before_forecasting(spark):
+    import datetime as dt
+
+    from sluice.operators.profiling import complete_days, volume_forecast
+
+    start = dt.date(2024, 1, 1)
+    rows = [(1, start + dt.timedelta(days=i), 100) for i in range(60)]
+    rows += [(1, start + dt.timedelta(days=60), 30), (1, start + dt.timedelta(days=61), 5)]   # data stops arriving
+    daily = spark.createDataFrame(rows, "series bigint, day date, rows bigint")
+    assert complete_days(daily).agg({"day": "max"}).collect()[0][0] == start + dt.timedelta(days=59)
+    f = volume_forecast(daily, horizon=3).collect()
+    assert [r.day for r in f] == [start + dt.timedelta(days=60 + i) for i in range(3)]
+    assert all(r.forecast_rows == 100.0 for r in f)
