@@ -49,6 +49,22 @@ def range_predicates(column: str, bounds: Sequence, quote: str = "`") -> list[st
     return preds
 
 
+def query_for_expressions(table: str, expressions: Sequence[tuple[str, str]], column: str, start, end,
+                          quote: str = "`") -> str:
+    """``SELECT expr AS name, ... FROM table WHERE column BETWEEN start AND end``.
+
+    Names and the window column are quoted identifiers; the bounds are
+    literals in ISO form; the expressions are passed through as SQL, since
+    computing them is the point.  NULL bounds are rejected rather than
+    written as text.
+    """
+    if start is None or end is None:
+        raise ValueError("a window needs both bounds")
+    cols = ", ".join(f"{e} AS {quote_ident(n, quote)}" for e, n in expressions)
+    lo, hi = (_sql_literal(b.isoformat(sep=" ") if hasattr(b, "isoformat") else b) for b in (start, end))
+    return f"SELECT {cols} FROM {table} WHERE {quote_ident(column, quote)} BETWEEN {lo} AND {hi}"
+
+
 def _sql_literal(v) -> str:
     if isinstance(v, (int, float)):
         return repr(v)
@@ -131,6 +147,16 @@ class JdbcSource:
         """Rows of a query the database evaluates (computed columns, joins)."""
         return self._reader(url).option("query", query).load()
 
+    def read_expressions(self, url: str, table: str, expressions: Sequence[tuple[str, str]], column: str,
+                         start, end) -> DataFrame:
+        """A window of ``table`` with computed columns, evaluated by the database.
+
+        ``expressions`` are ``(SQL expression in the database's dialect, name)``
+        pairs -- the form a mapping takes when it computes columns -- and the
+        window is ``start <= column <= end``.
+        """
+        return self.read_query(url, query_for_expressions(table, expressions, column, start, end))
+
     def read_strided(self, url: str, table: str, column: str, lower, upper, num_partitions: int) -> DataFrame:
         """Spark's equal-width split of ``column`` into ``num_partitions`` reads.
 
