@@ -111,7 +111,8 @@ class AttemptLog:
 
     A job whose newest attempt is for its current window, with no state row
     committing that window, stopped after (or while) writing: its rerun is a
-    replay of that window.
+    replay of that window.  The log is partitioned by job, so a lookup reads
+    only its own job's attempts however long the history grows.
     """
 
     SCHEMA = "job_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, started_at timestamp_ntz"
@@ -121,12 +122,13 @@ class AttemptLog:
         self.path = path.rstrip("/")
 
     def record(self, job_id: int, start, end, now) -> None:
-        self.spark.createDataFrame([(job_id, start, end, now)], self.SCHEMA).write.mode("append").parquet(self.path)
+        (self.spark.createDataFrame([(job_id, start, end, now)], self.SCHEMA)
+         .write.mode("append").partitionBy("job_id").parquet(self.path))
 
     def attempted(self, job_id: int, start, end) -> bool:
         if not path_exists(self.spark, self.path):
             return False
-        rows = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        rows = self.spark.read.parquet(self.path)
         hit = rows.where((F.col("job_id") == job_id) & (F.col("window_start") == ts_literal(start))
                          & (F.col("window_end") == ts_literal(end)))
         return hit.limit(1).count() > 0
