@@ -138,7 +138,7 @@ JOB_STATE_STATE = ("last_ok_started_at timestamp_ntz, last_ok_run_id long, last_
 
 def _update_job_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold new run-log rows of one job into its state: the last ok run and the
-    failed runs started after it (as ``run_id:started_at`` items)."""
+    distinct failed runs started after it (kept as ``run_id=started_at`` items)."""
     if state.exists:
         st, rid, ws, we, failed_txt = state.get
         failed = dict(item.split("=", 1) for item in failed_txt.split(";") if item) if failed_txt else {}
@@ -195,7 +195,6 @@ def job_state_table(spark: SparkSession, target: str) -> DataFrame:
         F.col("s.failed_since").cast("bigint").alias("failed_since"))
 
 
-
 # ---------------------------------------------------------------------------
 # Table-level jobs: follow a table's files in a folder
 
