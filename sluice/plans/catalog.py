@@ -36,6 +36,29 @@ PLAN_COLUMNS = [
 ]
 
 
+# Catalog columns a job may leave out, with the type they take when absent.
+OPTIONAL_JOB_COLUMNS = {
+    "incremental_field": "string",
+    "source_updated_at": "timestamp_ntz",
+    "start_date_time": "timestamp_ntz",
+    "end_date_time": "timestamp_ntz",
+    "execution_date": "timestamp_ntz",
+}
+
+
+def conform_catalog(etl_jobs: DataFrame) -> DataFrame:
+    """The job catalog with every optional column present (NULL where a catalog has none).
+
+    A catalog that only copies whole tables needs no window columns, and one
+    without snapshot jobs no ``source_updated_at``; the loader reads them all.
+    """
+    out = etl_jobs
+    for name, dtype in OPTIONAL_JOB_COLUMNS.items():
+        if name not in out.columns:
+            out = out.withColumn(name, F.lit(None).cast(dtype))
+    return out
+
+
 def load_mode(flag: Column, cursor: Column) -> Column:
     """full for flag 0; window for flag 1 with a cursor column; snapshot for
     flag 1 without one; skip for any other flag, NULL included."""
@@ -66,7 +89,7 @@ def normalize_catalog(jobs: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Text stays exactly as stored (spaces and case included).
     """
-    j = attach_profiles(jobs, profiles)
+    j = attach_profiles(conform_catalog(jobs), profiles)
     return j.select(
         "job_id",
         F.col("profile_id").alias("connection_id"),

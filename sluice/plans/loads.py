@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.mapping import MappingError, rename_mapped, resolve_mapping
 from sluice.operators.windows import in_window
-from sluice.plans.catalog import FULL, SKIP, SNAPSHOT, WINDOW
+from sluice.plans.catalog import FULL, SKIP, SNAPSHOT, WINDOW, conform_catalog
 from sluice.plans.state import AttemptLog, StateTable
 from sluice.sinks.parquet import DRIFT_SCHEMA, drift_report, write_counted
 from sluice.workspace import path_exists
@@ -203,6 +203,7 @@ class Loader:
     def plan(self, etl_jobs: DataFrame, conn_profiles: DataFrame, field_maps: DataFrame | None = None,
              job_ids: list[int] | None = None) -> list[Job]:
         """Collect the run plan: one :class:`Job` per catalog row, in job id order."""
+        etl_jobs = conform_catalog(etl_jobs)
         if job_ids is not None:
             etl_jobs = etl_jobs.where(F.col("job_id").isin([int(i) for i in job_ids]))
         jobs = self.state.overlay(etl_jobs, seq_col="run_seq")

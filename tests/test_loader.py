@@ -161,3 +161,13 @@ def test_drift_is_recorded_and_can_stop_an_append(spark, world):
         out = loader.run(loader.plan(jobs, profiles, maps, [50]), D(2024, 3, 1), "continue")[0]
         assert out.status == expect
         assert ("key", "string", "bigint", "changed") in [d[1:] for d in loader.drift]
+
+
+def test_catalog_without_optional_columns(spark, world):
+    src, work, jobs, maps, profiles = world
+    # A catalog of full copies only: no window, update-time or run-stamp columns at all.
+    full_only = jobs.where("is_incremental = 0").drop("incremental_field", "source_updated_at", "start_date_time",
+                                                      "end_date_time", "execution_date")
+    loader = Loader(spark, ParquetSource(spark, src), state_path=f"{work}/o/s", target_root=f"{work}/o/t")
+    out = {o.job.job_id: o.status for o in loader.run(loader.plan(full_only, profiles, maps), D(2024, 3, 1), "continue")}
+    assert out == {10: LOADED, 60: FAILED, 80: FAILED}
