@@ -202,6 +202,7 @@ def validate_catalog(jobs: DataFrame, profiles: DataFrame, field_maps: DataFrame
     rows, so an anti-join with this frame holds bad jobs out of a run plan.
     """
     spark = jobs.sparkSession
+    jobs = conform_catalog(jobs)
     cols = _source_columns_frame(spark, source_columns)
     tables = spark.createDataFrame([(t,) for t in source_columns], "table_name string")
     flag = F.col("is_incremental")

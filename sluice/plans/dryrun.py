@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.timeutil import ts_literal
 from sluice.operators.windows import qcol
-from sluice.plans.catalog import SNAPSHOT, WINDOW, load_mode, source_columns_of, validate_catalog
+from sluice.plans.catalog import SNAPSHOT, WINDOW, conform_catalog, load_mode, source_columns_of, validate_catalog
 from sluice.sources.tables import SOURCE_TABLES, TableFolder
 
 DRY_RUN_SCHEMA = "job_id bigint, rows_to_write bigint"
@@ -49,6 +49,7 @@ def rows_per_job(spark: SparkSession, jobs: list, tables: dict[str, DataFrame])
 def dry_run(spark: SparkSession, etl_jobs: DataFrame, profiles: DataFrame, field_maps: DataFrame,
             tables: dict[str, DataFrame]) -> DataFrame:
     """Per job: mode, problems, whether it would load, rows it would write, target and window."""
+    etl_jobs = conform_catalog(etl_jobs)
     source_columns = {t: df.columns for t, df in tables.items()}
     problems = (validate_catalog(etl_jobs, profiles, field_maps, source_columns)
                 .groupBy("job_id").agg(F.array_sort(F.collect_set("problem")).alias("problems")))
