@@ -1,12 +1,17 @@
 """Command line: run the loader or one of the reports over a folder of tables.
 
     python -m sluice run      DATA_DIR [--now ISO] [--stop-on-error] [--target-root DIR] [--state DIR]
+                                       [--jdbc PROPS.json [--config-url URL] [--partition TABLE=COLUMN:N]...]
     python -m sluice dry-run  DATA_DIR
     python -m sluice validate DATA_DIR
     python -m sluice report   NAME DATA_DIR [--out DIR]
 
 ``DATA_DIR`` holds the config tables (``etl_jobs``, ``field_maps``,
-``conn_profiles``, ``load_runs``) and the source tables as Parquet.  The Spark
+``conn_profiles``, ``load_runs``) and the source tables as Parquet.  With
+``--jdbc``, source tables are read from the databases the catalog's
+connection profiles name, using the JDBC properties in the given JSON file
+(user, password, driver: credentials stay in that file), and with
+``--config-url`` the control tables are read from that database too.  The Spark
 master and settings come from the usual ``spark-submit`` options or
 ``SPARK_*`` environment.  Reports print to the console, or are written as
 Parquet with ``--out``.
@@ -16,6 +21,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -23,6 +29,7 @@ from pyspark.sql import SparkSession
 from sluice.operators import profiling, quality, snapshots, versions
 from sluice.plans import catalog, dryrun, history, runs
 from sluice.plans.loads import ALL_MODES, Loader
+from sluice.sources.jdbc import JdbcSource
 from sluice.sources.tables import SOURCE_TABLES, TableFolder
 from sluice.workspace import new_workdir, scale_settings
 
@@ -66,6 +73,10 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--stop-on-error", action="store_true", help="stop at the first failing job")
     r.add_argument("--target-root", help="re-root catalog targets below this folder")
     r.add_argument("--state", help="state folder; default: a new folder under spark.checkpoint.dir")
+    r.add_argument("--jdbc", help="JSON file of JDBC properties; source tables are then read through JDBC")
+    r.add_argument("--config-url", help="JDBC URL of the config database holding the control tables")
+    r.add_argument("--partition", action="append", default=[],
+                   help="TABLE=COLUMN:N reads TABLE as N concurrent key ranges of COLUMN (repeatable)")
     d = sub.add_parser("dry-run", help="what a run would do, writing nothing")
     d.add_argument("data_dir")
     v = sub.add_parser("validate", help="list every problem of the catalog")
@@ -80,8 +91,22 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "run":
         t = TableFolder(spark, args.data_dir)
         state = args.state or new_workdir(spark, "state")
-        loader = Loader(spark, t.source(SOURCE_TABLES), state_path=state, target_root=args.target_root,
-                        modes=ALL_MODES)
+        source = t.source(SOURCE_TABLES)
+        if args.jdbc:
+            with open(args.jdbc) as fh:
+                props = json.load(fh)
+            parts = {}
+            for spec in args.partition:
+                table, rest = spec.split("=", 1)
+                column, n = rest.rsplit(":", 1)
+                parts[table] = (column, int(n))
+            source = JdbcSource(spark, props, partitioning=parts)
+            if args.config_url:
+                config_url = args.config_url
+
+                def t(name):
+                    return source.read(name, config_url)
+        loader = Loader(spark, source, state_path=state, target_root=args.target_root, modes=ALL_MODES)
         plan = loader.plan(t("etl_jobs"), t("conn_profiles"), t("field_maps"))
         now = dt.datetime.fromisoformat(args.now) if args.now else dt.datetime.now()
         out = loader.run(plan, now, on_error="stop" if args.stop_on_error else "continue")
