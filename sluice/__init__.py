@@ -20,6 +20,9 @@ Packages:
 * ``sluice.operators`` -- DataFrame-to-DataFrame transforms (windows, mappings, versions, ...)
 * ``sluice.plans``     -- the job catalog, job state, run history and the loaders
 * ``sluice.streaming`` -- Structured Streaming forms of the loads
+
+``python -m sluice`` runs the loader, the dry run, validation and the
+reports from the command line.
 """
 
 __all__ = ["__version__"]
