@@ -1,9 +1,9 @@
 """Near-duplicate documents: MinHash bands find candidates, odd sketches sift them, full sets confirm.
 
 A document is its set of word shingles.  MinHash samples are cut into bands;
-documents that agree on a band share a bucket.  The samples are also folded into
-an odd sketch: each flips one bit of a bitmap, so the bits in which two bitmaps
-differ tell how many samples differ.  A link counts only after the full shingle
+documents that agree on a band share a bucket.  Where buckets need a closer look,
+many more samples are folded into an odd sketch: each flips one bit of a bitmap, so
+the bits in which two bitmaps differ tell how many samples differ.  A link counts only after the full shingle
 sets confirm it.
 
 Groups of thousands of copies never become pairs:
@@ -30,11 +30,12 @@ from sluice.llm.staging import documents, staged
 from sluice.llm.wordhash import mix, shingles, text_slices, words
 
 BANDS, ROWS = 21, 6
-SKETCH_BITS = 1024
+#: Samples and bits of the odd sketches: a similarity of 85 percent is told to within 0.8 (one standard deviation).
+SAMPLES, SKETCH_BITS = 2048, 4096
 #: Documents per block when a bucket is searched across components.
 BLOCK = 2048
 
-_SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
+_SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _FACTOR = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSET = (_SEEDS[1::2] >> np.uint64(32)).astype(np.uint32)
 
@@ -43,47 +44,46 @@ def _set_of(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingles(hashes, size))
 
 
-def _samples(items: np.ndarray) -> np.ndarray:
-    low = np.full(BANDS * ROWS, np.iinfo(np.uint32).max, np.uint32)
+def _samples(items: np.ndarray, n: int) -> np.ndarray:
+    """The least value of each of ``n`` hash functions over a set."""
+    low = np.full(n, np.iinfo(np.uint32).max, np.uint32)
     short = (items >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(short), 512):
-        np.minimum(low, (short[at:at + 512, None] * _FACTOR + _OFFSET).min(0), out=low)
+    step = max(16, 65_536 // n)
+    for at in range(0, len(short), step):
+        np.minimum(low, (short[at:at + step, None] * _FACTOR[:n] + _OFFSET[:n]).min(0), out=low)
     return low
 
 
 def sketches(docs: DataFrame, size: int = 5) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands, odd`` of every document.
+    """``doc_id, n_shingles, digest, bands`` of every document.
 
-    ``digest`` names the shingle set; ``bands`` has one key per band; ``odd`` is the bitmap.
+    ``digest`` names the shingle set; ``bands`` has one key per band.
     Documents without words have 0 shingles and NULL elsewhere.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.arange(BANDS * ROWS, dtype=np.uint64) << np.uint64(32)
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 hashes, _, _, first = words(data, offsets)
-                n, digest, bands, odd = [], [], [], []
+                n, digest, bands = [], [], []
                 for a, b in zip(first[:-1], first[1:]):
                     items = _set_of(hashes[a:b], size)
                     n.append(len(items))
                     if not len(items):
-                        digest.append(None), bands.append(None), odd.append(None)
+                        digest.append(None), bands.append(None)
                         continue
                     digest.append(np.array([items.sum(), mix(items ^ np.uint64(0x5DEECE66D)).sum()], np.uint64).tobytes())
-                    low = _samples(items)
+                    low = _samples(items, BANDS * ROWS)
                     keys = np.zeros(BANDS, np.uint64)
                     for k in range(ROWS):
                         keys = mix(keys * np.uint64(31) + low[k::ROWS])
                     bands.append(keys.view(np.int64))
-                    flips = (mix(low.astype(np.uint64) | place) % np.uint64(SKETCH_BITS)).astype(np.int64)
-                    odd.append(np.packbits(np.bincount(flips, minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(offsets) - 1), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64())), pa.array(odd, pa.binary())],
-                    ["doc_id", "n_shingles", "digest", "bands", "odd"])
+                     pa.array(bands, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "digest", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, bands array<long>, odd binary")
+        run, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -98,6 +98,21 @@ def shingle_sets(docs: DataFrame, size: int = 5) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, items binary")
 
 
+def odd_sketches(sets: DataFrame) -> DataFrame:
+    """``doc_id, odd`` from full sets: each MinHash sample flips one bit of the bitmap ``odd``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
+        for batch in batches:
+            odd = []
+            for items in batch.column(1):
+                low = _samples(np.frombuffer(items.as_buffer(), np.uint64), SAMPLES)
+                flips = (mix(low.astype(np.uint64) | place) % np.uint64(SKETCH_BITS)).astype(np.int64)
+                odd.append(np.packbits(np.bincount(flips, minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(odd, pa.binary())], ["doc_id", "odd"])
+
+    return sets.select("doc_id", "items").mapInArrow(run, "doc_id long, odd binary")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets overlap in at least ``percent`` of their union."""
     def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -151,10 +166,9 @@ def _across(buckets: DataFrame, percent: int) -> DataFrame:
     dealt = buckets.withColumns({"_mine": mine, "_other": F.explode(F.sequence(F.lit(0), blocks - 1))}).select(
         "bucket", F.least("_mine", "_other").alias("_i"), F.greatest("_mine", "_other").alias("_j"), "_mine", "doc_id", "component", "odd")
     # Bits that may differ at the least similarity allowed: its expectation and five standard deviations.
-    k = BANDS * ROWS
     similarity = percent / 100
-    differ = k * (1 - similarity) + 5 * (k * similarity * (1 - similarity)) ** 0.5
-    most = SKETCH_BITS * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differ)) / 2 + 5
+    differ = SAMPLES * (1 - similarity) + 5 * (SAMPLES * similarity * (1 - similarity)) ** 0.5
+    most = SKETCH_BITS * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differ)) / 2 + 40
 
     def run(table: pa.Table) -> pa.Table:
         i, j = table["_i"][0].as_py(), table["_j"][0].as_py()
@@ -202,7 +216,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     placed = (buckets.join(groups, buckets["doc_id"] == groups["node"], "left")
               .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = placed.groupBy("bucket").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"), F.count(F.lit(1)).alias("members")).filter("_lo != _hi")
-    open_buckets = placed.join(split.select("bucket", "members"), "bucket").join(reps.select("doc_id", "odd"), "doc_id")
+    open_buckets = staged(placed.join(split.select("bucket", "members"), "bucket"), "open-buckets")
+    odd = odd_sketches(sets.join(open_buckets.select("doc_id").distinct(), "doc_id", "left_semi"))
+    open_buckets = open_buckets.join(odd, "doc_id")
     more = staged(confirmed(_across(open_buckets, percent).join(stars, ["a", "b"], "left_anti"), sets, percent), "cross-links")
     groups = components(links.union(more).union(members.select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))))
     out = marks.select("doc_id", "n_shingles").join(groups, marks["doc_id"] == groups["node"], "left")

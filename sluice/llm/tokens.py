@@ -7,17 +7,40 @@ turns most of the work into dictionary look-ups.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Words whose ids a task remembers; a full memory starts afresh, which changes speed alone.
+#: Words, and parts of words, whose ids a worker remembers; a full memory starts afresh, which changes speed alone.
 KNOWN_WORDS = 400_000
 
 
+def _memory() -> dict:
+    """A dictionary that lasts as long as the Python worker, across its tasks."""
+    return sys.modules.setdefault("_worker_memory", ModuleType("_worker_memory")).__dict__
+
+
+def _ascii_parts(path: str) -> re.Pattern | None:
+    """How the tokenizer splits a lower-cased printable ASCII word, if it lower-cases and splits by one pattern."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    steps = (spec.get("normalizer") or {}).get("normalizers", [])
+    split = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if [s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in split] != ["Split", "ByteLevel"]:
+        return None
+    if not (split[0]["invert"] and split[0]["behavior"] == "Removed" and "Regex" in split[0]["pattern"]) or split[1]["add_prefix_space"]:
+        return None
+    return re.compile(split[0]["pattern"]["Regex"].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
+
+
 class WordTokenizer:
     """Ids of UTF-8 texts as little-endian unsigned 16-bit arrays, one tokenizer call per new word."""
 
@@ -28,19 +51,48 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path}: ids do not fit into 16 bits")
+        self.parts = _ascii_parts(path)
         self.known: dict[bytes, bytes] = {}
+        self.known_parts: dict[str, bytes] = {}
+
+    @classmethod
+    def shared(cls, path: str) -> WordTokenizer:
+        """The worker's tokenizer for ``path``, with what it has learnt in earlier tasks."""
+        memory = _memory()
+        if path not in memory:
+            memory[path] = cls(path)
+        return memory[path]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Plain ASCII words go straight to the vocabulary's merges, part by part; others through the whole tokenizer."""
+        rest = []
+        known_parts, tokenize = self.known_parts, self.tokenizer.model.tokenize
+        if len(known_parts) > KNOWN_WORDS:
+            known_parts.clear()
+        for w in words:
+            text = w.decode("utf-8", "replace")
+            if self.parts is None or not (text.isascii() and text.isprintable()) or "<|" in text:
+                rest.append((w, text))
+                continue
+            ids = []
+            for part in self.parts.findall(text.lower()):
+                got = known_parts.get(part)
+                if got is None:
+                    got = known_parts[part] = struct.pack(f"<{len(t := tokenize(part))}H", *[x.id for x in t])
+                ids.append(got)
+            self.known[w] = ids[0] if len(ids) == 1 else b"".join(ids)
+        for (w, _), e in zip(rest, self.tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
+            self.known[w] = struct.pack(f"<{len(e.ids)}H", *e.ids)
 
     def ids(self, text: bytes) -> bytes:
         words = text.split()  # bytes split at the six ASCII white-space characters only
         known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        new = set(words).difference(known)
         if new:
             if len(known) + len(new) > KNOWN_WORDS:
                 known.clear()
-                new = list(dict.fromkeys(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            for w, e in zip(new, coded):
-                known[w] = np.array(e.ids, "<u2").tobytes()
+                new = set(words)
+            self._learn(list(new))
         return b"".join(map(known.__getitem__, words))
 
 
@@ -53,7 +105,7 @@ def tokenized(docs: DataFrame, tokenizer: str, keep: list[str], end_id: int = 1)
     end = np.array([end_id], "<u2").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordTokenizer(tokenizer)
+        coder = WordTokenizer.shared(tokenizer)
         for batch in batches:
             texts = batch.column(len(keep)).cast(pa.large_binary())
             for at in range(0, len(texts), 256):
