@@ -145,3 +145,20 @@ def with_taken(docs: DataFrame, targets: DataFrame, taken: DataFrame) -> DataFra
     return (rows.join(targets, rows["source"].eqNullSafe(targets["source"]))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
                     rows["source"]))
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs`` in the proportions of the mix: a document is repeated or left out as its taken words say.
+
+    A document of which the mix takes ``x`` times its words is there ``x`` times,
+    rounded; all columns stay.
+    """
+    size = word_count(F.col("text"))
+    sizes = staged(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    targets = staged(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
+    taken = mix(sizes, targets).groupBy("doc_id", "source", "size").agg(F.sum("n_words").alias("_taken"), F.countDistinct("copy").alias("_copies"))
+    times = F.round(F.col("_taken") / (F.col("size") * F.col("_copies"))).cast("int")
+    counts = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), times.alias("_times")).filter("_times > 0")
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source")) & (size == F.col("_size"))
+    return (docs.join(counts, same).withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select(*[docs[c] for c in docs.columns]))

@@ -213,3 +213,11 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     rows = judged(documents(spark, data_dir).select("doc_id", "text"), labels)
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the documents that the base rules or the learned rules reject; all columns stay."""
+    key = F.xxhash64("text")
+    rejected = (judged(docs.select("doc_id", "text", key.alias("_text_key")), labels).filter(~F.col("kept"))
+                .select(F.col("doc_id").alias("_id"), "_text_key").distinct())
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_text_key")), "left_anti")
