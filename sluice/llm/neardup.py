@@ -208,7 +208,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("first")).filter("members > 1")
     buckets = staged(keys.join(shared, "bucket"), "buckets")
     candidates = buckets.select("doc_id").distinct()
-    sets = staged(shingle_sets(docs.join(candidates, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]), "shingle-sets")
+    # One way of joining at every size, so that a small run tells what a large one needs.
+    sets = staged(shingle_sets(docs.join(candidates.hint("merge"), "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]), "shingle-sets")
 
     stars = buckets.filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = staged(confirmed(stars, sets, percent), "star-links")
