@@ -252,13 +252,26 @@ def _repeats(stretches: DataFrame, length: int) -> DataFrame:
             docs, places, counts = join("docs", np.int64), join("places", np.int64), join("counts", np.int64)
             string = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             starts = np.cumsum(counts + length - 1) - (counts + length - 1)
-            return np.repeat(docs, counts), np.repeat(places, counts) + string, np.repeat(starts, counts) + string, join("texts", np.uint8)
+            text = join("texts", np.uint8)
+            known = np.ones(len(docs), bool)
+            if len(text):
+                # Of equal stretches, only that of the smallest id is sorted with the others.
+                size = counts + length - 1
+                total, inverse = _totals(text)
+                name = mix((total[starts + size] - total[starts]) * inverse[starts] + size.astype(np.uint64))
+                order = np.lexsort((docs, name))
+                begins = np.flatnonzero(np.concatenate([[True], name[order][1:] != name[order][:-1]]))
+                known[order] = docs[order] > np.repeat(docs[order][begins], np.diff(np.append(begins, len(name))))
+                text = text[np.repeat(~known, size)]
+                size = np.where(known, 0, size)
+                starts = np.cumsum(size) - size
+            return np.repeat(docs, counts), np.repeat(places, counts) + string, np.repeat(starts, counts) + string, text, np.repeat(known, counts)
 
         open_rows = pa.compute.greater(pa.compute.binary_length(table["texts"]), 0)
-        doc, place, starts, text = columns(table.filter(open_rows))
-        if len(doc):
-            again = repeated_starts(text, starts, doc, length)
-            doc, place = doc[again], place[again]
+        doc, place, starts, text, again = columns(table.filter(open_rows))
+        if len(text):
+            again[~again] = repeated_starts(text, starts[~again], doc[~again], length)
+        doc, place = doc[again], place[again]
         known = columns(table.filter(pa.compute.invert(open_rows)))
         doc, place = np.concatenate([doc, known[0]]), np.concatenate([place, known[1]])
         order = np.lexsort((place, doc))
