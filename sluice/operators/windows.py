@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType
 
 from sluice.functions.timeutil import ts_literal
 
@@ -33,6 +34,15 @@ def qcol(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _midnight(value, up: bool) -> dt.date:
+    """The midnight at or after (``up``) or at or before ``value``."""
+    if not isinstance(value, (dt.datetime, dt.date)):
+        value = dt.datetime.fromisoformat(str(value))
+    if not isinstance(value, dt.datetime):
+        return value
+    return value.date() + dt.timedelta(days=int(up and value.time() != dt.time.min))
+
+
 def window_condition(df: DataFrame, column: str, start, end, bounds: str = CLOSED) -> Column:
     """``start <= column <= end`` (or ``< end`` when half-open); NULL never qualifies.
 
@@ -43,6 +53,10 @@ def window_condition(df: DataFrame, column: str, start, end, bounds: str = CLOSE
         raise ValueError("a window needs both bounds")
     dtype = df.schema[column].dataType
     c = qcol(column)
+    if isinstance(dtype, DateType):
+        # A date is its midnight: bounds inside a day move to the midnight that keeps the comparison true.
+        start = _midnight(start, up=bounds != LEFT_OPEN)
+        end = _midnight(end, up=bounds == HALF_OPEN)
     lo, hi = ts_literal(start, dtype), ts_literal(end, dtype)
     if bounds == HALF_OPEN:
         return (c >= lo) & (c < hi)
@@ -77,6 +91,8 @@ def window_numbers(df: DataFrame, column: str, start, end, n: int, step: dt.time
     """
     dtype = df.schema[column].dataType
     c = qcol(column)
+    if isinstance(dtype, DateType):
+        dtype, c = TimestampNTZType(), c.cast("timestamp_ntz")
     step_us = int(step.total_seconds()) * 1_000_000 + step.microseconds
     if step_us <= 0:
         raise ValueError("the window step must be positive")

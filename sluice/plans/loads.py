@@ -43,7 +43,7 @@ from sluice.operators.mapping import MappingError, rename_mapped, resolve_mappin
 from sluice.operators.windows import in_window
 from sluice.plans.catalog import FULL, SKIP, SNAPSHOT, WINDOW, conform_catalog
 from sluice.plans.state import AttemptLog, StateTable
-from sluice.sinks.parquet import DRIFT_SCHEMA, drift_report, write_counted
+from sluice.sinks.parquet import DRIFT_SCHEMA, LOAD_PARTITION, drift_report, has_plain_files, write_counted
 from sluice.workspace import path_exists
 
 # Report statuses.
@@ -59,8 +59,8 @@ ALL_MODES = frozenset({FULL, WINDOW, SNAPSHOT})
 ROW_WINDOW_MODES = frozenset({FULL, WINDOW})
 SNAPSHOT_MODES = frozenset({FULL, SNAPSHOT})
 
-# Partition column of replay-safe window targets.
-WINDOW_PARTITION = "load_window"
+# Every append goes into a folder of its own below the target, named by job and window.
+WINDOW_PARTITION = LOAD_PARTITION
 
 
 class LoadError(RuntimeError):
@@ -151,6 +151,10 @@ def physical_path(target_path: str, target_root: str | None) -> str:
     return f"{target_root.rstrip('/')}/{rel}"
 
 
+def _message(exc: Exception) -> str:
+    return f"{type(exc).__name__}: {exc}"
+
+
 class Loader:
     """Runs catalog jobs against one source, writing targets and job state.
 
@@ -295,10 +299,25 @@ class Loader:
         if mode == FULL:
             return write_counted(df, path, "overwrite")
         self._check_drift(job, path, df)
-        if mode == WINDOW and self.on_replay == "replace":
-            tagged = df.withColumn(WINDOW_PARTITION, F.lit(job.start.isoformat(sep="T")))
-            return write_counted(tagged, path, "overwrite", partition_by=[WINDOW_PARTITION], dynamic=True)
-        return write_counted(df, path, "append")
+        replace = mode == WINDOW and self.on_replay == "replace"
+        return write_counted(df, self.load_folder(job, replace), "overwrite" if replace else "append")
+
+    def load_folder(self, job: Job, replace: bool = False) -> str:
+        """The folder below ``job``'s target that takes the rows of its current window.
+
+        Normal runs, replays and catch-up share this layout, so they add up, and two
+        jobs with one target never touch each other's rows.  Overwriting the folder
+        also removes old rows when the window is empty now.  A target that holds plain
+        files (a full copy, or appends of other tools) is appended to in that layout;
+        replacing part of it is refused.
+        """
+        path = self.target_of(job)
+        if has_plain_files(self.spark, path):
+            if replace:
+                raise LoadError(f"{path} holds files outside window folders; a window of it cannot be replaced")
+            return path
+        start = f"{job.start:%Y%m%dT%H%M%S%f}" if job.start else "open"
+        return f"{path.rstrip('/')}/{WINDOW_PARTITION}=job{job.job_id}-{start}"
 
     def commit_rows(self, rows: list[tuple]) -> None:
         """Queue state rows for the background committer (after their data is written).
@@ -313,8 +332,13 @@ class Loader:
             with self._queue_lock:
                 batch, self._queued = self._queued, []
             if batch:
-                with self._state_lock:
-                    self.state.append(batch)
+                try:
+                    with self._state_lock:
+                        self.state.append(batch)
+                except BaseException:
+                    with self._queue_lock:  # the next commit writes these rows too
+                        self._queued = batch + self._queued
+                    raise
 
         self._pending.append(self._committer.submit(drain))
 
@@ -385,9 +409,11 @@ class Loader:
                 stopped = True
             else:
                 try:
-                    out.append(self.run_one(job, now))
+                    done = self.run_one(job, now)
+                    self.flush()  # a job's state is saved before the next job starts
+                    out.append(done)
                 except Exception as exc:
-                    out.append(self._idle(job, mode, FAILED, type(exc).__name__))
+                    out.append(self._idle(job, mode, FAILED, _message(exc)))
                     stopped = True
         return out
 
@@ -409,7 +435,7 @@ class Loader:
                 try:
                     done.append(self.run_one(job, now))
                 except Exception as exc:
-                    done.append(self._idle(job, mode, FAILED, type(exc).__name__))
+                    done.append(self._idle(job, mode, FAILED, _message(exc)))
             return done
 
         with ThreadPoolExecutor(max_workers=self.max_parallel) as pool:
@@ -421,12 +447,16 @@ class Loader:
     def report(self, outcomes: list[Outcome], reports_dir: str | None = None) -> DataFrame:
         """One row per job: mode, status, rows written, target path and state after the run.
 
-        With ``reports_dir`` the report is also written there as ``run_report``,
+        With ``reports_dir`` the report is also written there as ``run_report``, and
+        the full message of every failed job as ``failures``,
         beside the validation report of the same run.
         """
         df = self.spark.createDataFrame([o.row() for o in outcomes], REPORT_SCHEMA)
         if reports_dir:
             df.coalesce(1).write.mode("overwrite").parquet(f"{reports_dir.rstrip('/')}/run_report")
+            failures = [(o.job.job_id, o.reason) for o in outcomes if o.status == FAILED]
+            (self.spark.createDataFrame(failures, "job_id bigint, reason string").coalesce(1)
+             .write.mode("overwrite").parquet(f"{reports_dir.rstrip('/')}/failures"))
             if self.drift:
                 (self.spark.createDataFrame(self.drift, "job_id bigint, " + DRIFT_SCHEMA)
                  .coalesce(1).write.mode("overwrite").parquet(f"{reports_dir.rstrip('/')}/drift"))

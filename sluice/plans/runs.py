@@ -26,7 +26,6 @@ from sluice.plans.loads import (
     FAILED,
     ROW_WINDOW_MODES,
     SNAPSHOT_MODES,
-    WINDOW_PARTITION,
     Job,
     Loader,
     LoadError,
@@ -88,12 +87,10 @@ def load_catalog_continue_on_error(spark: SparkSession, data_dir: str, now=DEFAU
 
 
 def load_single(spark: SparkSession, data_dir: str, job_id: int, purpose: str, now=DEFAULT_NOW,
-                use_mappings: bool = True, on_replay: str = "append", loader: Loader | None = None,
-                allow_failure: bool = False):
-    """Run one job and return ``(loader, job, outcome)``.
+                use_mappings: bool = True, on_replay: str = "append", loader: Loader | None = None):
+    """Run one job and return ``(loader, job, outcome)``; a job that fails raises with its reason.
 
-    A job that fails its checks writes nothing; it raises unless
-    ``allow_failure``, in which case the caller reads back the untouched target.
+    A window without one of its bounds holds no rows: nothing is run, and the outcome is ``None``.
     """
     t = TableFolder(spark, data_dir)
     if loader is None:
@@ -101,36 +98,36 @@ def load_single(spark: SparkSession, data_dir: str, job_id: int, purpose: str, n
     plan = loader.plan(t("etl_jobs"), t("conn_profiles"), t("field_maps") if use_mappings else None, [job_id])
     if not plan:
         raise LoadError(f"no job {job_id} in the catalog")
+    if loader.failure(plan[0], loader.mode_of(plan[0])) == "null_bound":
+        return loader, plan[0], None
     out = loader.run(plan, parse_ts(now), on_error="stop")[0]
-    if out.status == FAILED and not allow_failure:
+    if out.status == FAILED:
         raise LoadError(f"job {job_id} failed: {out.reason}")
     return loader, plan[0], out
 
 
 def _target_after(loader: Loader, job: Job) -> DataFrame:
-    """The job's target read back; when nothing was written, no rows in the schema
-    the job writes (which needs a usable mapping and an existing table)."""
+    """The job's target read back; a snapshot that was not due and a
+    window without bounds give no rows, in the schema they would write."""
     schema = loader.extract(job, FULL).schema
     return loader.read_target(job, schema)
 
 
 def load_window_mapped(spark: SparkSession, data_dir: str, job_id: int = 106, now=DEFAULT_NOW) -> DataFrame:
     """Load one window job's mapped rows into an empty target; return the target."""
-    loader, job, _ = load_single(spark, data_dir, job_id, "load-window-mapped", now, allow_failure=True)
+    loader, job, _ = load_single(spark, data_dir, job_id, "load-window-mapped", now)
     return _target_after(loader, job)
 
 
 def load_window(spark: SparkSession, data_dir: str, job_id: int = 102, now=DEFAULT_NOW) -> DataFrame:
     """Load one window job with all columns into an empty target; return the target."""
-    loader, job, _ = load_single(spark, data_dir, job_id, "load-window", now, use_mappings=False,
-                                 allow_failure=True)
+    loader, job, _ = load_single(spark, data_dir, job_id, "load-window", now, use_mappings=False)
     return _target_after(loader, job)
 
 
 def load_snapshot_if_due(spark: SparkSession, data_dir: str, job_id: int = 301, now=DEFAULT_NOW) -> DataFrame:
     """Load one snapshot job into an empty target: a whole copy when due, nothing otherwise."""
-    loader, job, _ = load_single(spark, data_dir, job_id, "load-snapshot", now, use_mappings=False,
-                                 allow_failure=True)
+    loader, job, _ = load_single(spark, data_dir, job_id, "load-snapshot", now, use_mappings=False)
     return _target_after(loader, job)
 
 
@@ -204,14 +201,12 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92, bounds
         remaining = math.ceil((now - job.end) / step)
         n = min(chunk, remaining)
         tagged = successive_windows(source, job.incremental_field, job.start, job.end, n, step, bounds, "_run")
-        # The chunk is one write into one partition named by its first window,
+        # The chunk is one write into one folder named by the job and its first window,
         # so replaying an uncommitted chunk replaces exactly what it wrote.
-        tagged = tagged.withColumn(WINDOW_PARTITION, F.lit(job.start.isoformat(sep="T")))
         obs = Observation(f"catchup_{job.job_id}_{uuid.uuid4().hex[:12]}")
         counted = tagged.observe(obs, *[F.count(F.when(F.col("_run") == i, True)).alias(f"r{i}") for i in range(n)])
-        (counted.drop("_run").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", "1000000").partitionBy(WINDOW_PARTITION)
-         .parquet(loader.target_of(job)))
+        (counted.drop("_run").write.mode("overwrite").option("maxRecordsPerFile", "1000000")
+         .parquet(loader.load_folder(job, replace=True)))
         counts = obs.get
         state_rows = []
         for i in range(n):

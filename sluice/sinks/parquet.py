@@ -49,6 +49,22 @@ def write_counted(df: DataFrame, path: str, mode: str = "append", partition_by:
     return int(obs.get.get("rows", 0) or 0)
 
 
+#: Folder level that keeps the rows of one load apart from those of others.
+LOAD_PARTITION = "load_window"
+
+
+def has_plain_files(spark: SparkSession, path: str) -> bool:
+    """Whether data files lie directly in the folder, outside any ``key=value`` folder.
+
+    Spark skips such files as soon as the folder also has ``key=value`` folders, so the
+    two layouts must not meet in one target.
+    """
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(f.isFile() and not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
+
+
 def overwrite(df: DataFrame, path: str) -> int:
     """Replace the folder's contents with ``df``; create the folder if absent."""
     return write_counted(df, path, "overwrite")
@@ -109,7 +125,7 @@ def check_drift(spark: SparkSession, target_path: str, incoming: DataFrame) -> D
 
     Reads only the target's schema (file footers), never its rows.
     """
-    stored = spark.read.parquet(target_path).schema
+    stored = spark.read.parquet(target_path).drop(LOAD_PARTITION).schema
     return spark.createDataFrame(drift_report(stored, incoming.schema), DRIFT_SCHEMA)
 
 
@@ -119,7 +135,7 @@ def read_with_drift(spark: SparkSession, path: str, column_order: list[str] | No
     Rows whose append lacked a column hold NULL in it.  A column whose type
     changed between appends makes the read fail rather than silently cast.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    df = spark.read.option("mergeSchema", "true").parquet(path).drop(LOAD_PARTITION)
     if column_order:
         rest = [c for c in df.columns if c not in column_order]
         df = df.select(*[c for c in column_order if c in df.columns], *rest)
@@ -169,7 +185,8 @@ def compact(spark: SparkSession, path: str, max_rows_per_file: int = MAX_RECORDS
     pass (``coalesce``) when the folder is already partitioned finely enough,
     else a round-robin ``repartition`` into the computed file count.
     """
-    src = spark.read.parquet(path)
+    # Appends may have had different columns; all of them are kept.
+    src = spark.read.option("mergeSchema", "true").parquet(path)
     files = src.inputFiles()
     files_before = len(files)
     rows = src.count()
@@ -186,6 +203,9 @@ def compact(spark: SparkSession, path: str, max_rows_per_file: int = MAX_RECORDS
     else:
         out = src.repartition(n_files) if src.rdd.getNumPartitions() < n_files else src.coalesce(n_files)
         _writer(out, "errorifexists", max_rows_per_file).parquet(staged)
+    lost = {f.name for f in src.schema} - {f.name for f in spark.read.option("mergeSchema", "true").parquet(staged).schema}
+    if rows and lost:
+        raise ValueError(f"the compacted copy of {path} lacks the columns {sorted(lost)}; nothing was replaced")
     fs, hpath, jvm = _fs(spark, path)
     if not fs.rename(hpath, jvm.org.apache.hadoop.fs.Path(replaced)):
         raise OSError(f"could not move {path} aside")

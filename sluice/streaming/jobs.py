@@ -103,19 +103,27 @@ def lateness_counts(spark: SparkSession, partials: str) -> DataFrame:
                                 F.sum("dropped_rows").cast("bigint").alias("dropped_rows"))
 
 
-def dedupe_stream(stream: DataFrame, target: str, checkpoint: str, arrival: str = "inserted_at",
-                  lateness: str = "1 day"):
-    """Start writing each distinct row of the stream once.
+def dedupe_stream(stream: DataFrame, target: str, checkpoint: str, arrival: str = "inserted_at"):
+    """Start writing each distinct row of the stream once, in whatever order files come.
 
-    Exact repeats share their arrival time, so a watermark on it bounds the
-    state: a row's entry is dropped once the watermark passes its arrival.
-    ``lateness`` is how far out of arrival order files may come.
+    Exact repeats share their arrival day, so a batch is compared with the rows
+    that earlier batches wrote for its own days; the target is the only state.
+    Each batch has its own folder, which a replay after a restart overwrites.
     """
-    # Watermarks need an instant type; the wall-clock arrival maps to one value per value.
     cols = stream.columns
-    timed = stream.withColumn("_arrival", F.col(arrival).cast("timestamp"))
-    distinct = timed.withWatermark("_arrival", lateness).dropDuplicates(cols + ["_arrival"]).select(*cols)
-    return _run(distinct.writeStream.format("parquet").outputMode("append"), checkpoint).start(target)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.distinct().withColumn("arrival_day", F.to_date(arrival))
+        if path_exists(spark, target):
+            stored = spark.read.parquet(target).where(F.col("batch_id") < batch_id)
+            days = rows.select("arrival_day").distinct().withColumnRenamed("arrival_day", "_day")
+            stored = stored.join(days, stored["arrival_day"].eqNullSafe(days["_day"]), "left_semi")
+            same = [rows[c].eqNullSafe(stored[c]) for c in [*cols, "arrival_day"]]
+            rows = rows.join(stored, same, "left_anti")
+        rows.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{target}/batch_id={batch_id}")
+
+    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint).start()
 
 
 def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str):
@@ -238,8 +246,9 @@ def stream_daily_counts_with_lateness(spark: SparkSession, data_dir: str, allowe
 def stream_dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the transaction files and write each distinct row once; return the target."""
     work = new_workdir(spark, "stream-dedupe")
-    _await(dedupe_stream(table_stream(spark, data_dir, "txn_log"), f"{work}/target", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/target")
+    rows = table_stream(spark, data_dir, "txn_log")
+    _await(dedupe_stream(rows, f"{work}/target", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/target").select(*rows.columns)
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

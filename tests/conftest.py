@@ -6,16 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-
-def _data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from helpers import data_root, duck_for
 
 
 @pytest.fixture(scope="session")
@@ -32,21 +26,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(_data_root(), "sf0.001")
+    return os.path.join(data_root(), "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
-    return os.path.join(_data_root(), "sf0.01")
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in os.listdir(folder):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    return con
+    return os.path.join(data_root(), "sf0.01")
 
 
 @pytest.fixture(scope="session")

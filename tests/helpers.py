@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+
+import duckdb
 
 
 def norm(v):
@@ -37,3 +40,19 @@ def same_as_sql(df, con, sql):
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
     assert a == b
     return len(a)
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    return con
