@@ -28,7 +28,7 @@ from pyspark.sql import SparkSession
 
 from sluice.operators import profiling, quality, snapshots, versions
 from sluice.plans import catalog, dryrun, history, runs
-from sluice.plans.loads import ALL_MODES, Loader
+from sluice.plans.loads import ALL_MODES, ROW_WINDOW_MODES, SNAPSHOT_MODES, Loader
 from sluice.sources.jdbc import JdbcSource
 from sluice.sources.tables import SOURCE_TABLES, TableFolder
 from sluice.workspace import new_workdir, scale_settings
@@ -55,11 +55,16 @@ REPORTS = {
 }
 
 
+# Loader name: the modes it handles, and whether field mappings apply.
+LOADERS = {"all": (ALL_MODES, True), "mapped": (ROW_WINDOW_MODES, True), "rows": (ROW_WINDOW_MODES, False),
+           "snapshot": (SNAPSHOT_MODES, False)}
+
+
 def _session() -> SparkSession:
     spark = SparkSession.builder.appName("sluice").getOrCreate()
     cores = spark.sparkContext.defaultParallelism
     for k, v in scale_settings(cores, 0).items():
-        if k != "spark.sql.shuffle.partitions" or spark.conf.get(k) == "200":
+        if k != "spark.sql.shuffle.partitions":  # follows the input's size, which the caller knows
             spark.conf.set(k, v)
     return spark
 
@@ -71,6 +76,11 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("data_dir")
     r.add_argument("--now", help="run time (ISO); default: the current time")
     r.add_argument("--stop-on-error", action="store_true", help="stop at the first failing job")
+    r.add_argument("--loader", choices=sorted(LOADERS), default="all", help="which jobs a run handles (default: all)")
+    r.add_argument("--job", type=int, action="append", help="run this job only (repeatable)")
+    r.add_argument("--on-replay", choices=["append", "replace"], default="append",
+                   help="replace the rows of a window that was written before, or add to them")
+    r.add_argument("--on-drift", choices=["record", "fail"], default="record", help="refuse appends that change a column's type")
     r.add_argument("--target-root", help="re-root catalog targets below this folder")
     r.add_argument("--state", help="state folder; default: a new folder under spark.checkpoint.dir")
     r.add_argument("--jdbc", help="JSON file of JDBC properties; source tables are then read through JDBC")
@@ -90,6 +100,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     if args.cmd == "run":
         t = TableFolder(spark, args.data_dir)
+        modes, mapped = LOADERS[args.loader]
         state = args.state or new_workdir(spark, "state")
         source = t.source(SOURCE_TABLES)
         if args.jdbc:
@@ -106,8 +117,9 @@ def main(argv: list[str] | None = None) -> int:
 
                 def t(name):
                     return source.read(name, config_url)
-        loader = Loader(spark, source, state_path=state, target_root=args.target_root, modes=ALL_MODES)
-        plan = loader.plan(t("etl_jobs"), t("conn_profiles"), t("field_maps"))
+        loader = Loader(spark, source, state_path=state, target_root=args.target_root, modes=modes,
+                        use_mappings=mapped, on_replay=args.on_replay, on_drift=args.on_drift)
+        plan = loader.plan(t("etl_jobs"), t("conn_profiles"), t("field_maps") if mapped else None, args.job)
         now = dt.datetime.fromisoformat(args.now) if args.now else dt.datetime.now()
         out = loader.run(plan, now, on_error="stop" if args.stop_on_error else "continue")
         df = loader.report(out, reports_dir=f"{state}/reports")
@@ -120,7 +132,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
             return 0
-    df.show(1000, truncate=False)
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
     return 0
 
 

@@ -26,8 +26,6 @@ from sluice.sources.tables import TableFolder
 
 # HLL sketch size: 2**16 registers, about 0.4% standard error per estimate.
 HLL_LG_K = 16
-# Below this estimate a column's distinct count is recounted exactly (cheap: few values).
-EXACT_BELOW = 1_000
 # Greenwald-Khanna accuracy for quantiles: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 100_000
 
@@ -43,21 +41,11 @@ def column_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(pairs).alias("p")).select("p.*")
 
 
-def approx_distinct_per_column(df: DataFrame, lg_k: int = HLL_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per column: an HLL sketch estimate of distinct non-NULL values.
-
-    Columns estimated below ``exact_below`` are recounted exactly in a second,
-    cheap aggregate (their few values collapse in the map-side partial
-    aggregation), so small cardinalities are exact.
-    """
-    est = df.agg(*[approx_distinct(qcol(f.name), f.dataType, lg_k).alias(f.name)
-                   for f in df.schema.fields]).collect()[0].asDict()
-    low = [c for c in df.columns if est[c] < exact_below]
-    if low:
-        exact = df.agg(*[F.countDistinct(qcol(c)).alias(c) for c in low]).collect()[0].asDict()
-        est.update(exact)
-    spark = df.sparkSession
-    return spark.createDataFrame([(c, int(est[c])) for c in df.columns], "column_name string, approx_distinct bigint")
+def approx_distinct_per_column(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per column: an HLL sketch estimate of distinct non-NULL values, from one scan."""
+    est = df.agg(*[approx_distinct(qcol(f.name), f.dataType, lg_k).cast("bigint").alias(f.name) for f in df.schema.fields])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), qcol(c).alias("approx_distinct")) for c in df.columns])
+    return est.select(F.explode(pairs).alias("p")).select("p.*")
 
 
 def top_keys(df: DataFrame, key: str, k: int = 10) -> DataFrame:
@@ -87,26 +75,11 @@ def daily_volumes(df: DataFrame, cursor: str = "created_at", key: str = "txn_id"
 
 
 def approx_distinct_per_day(df: DataFrame, cursor: str = "created_at", key: str = "account_id",
-                            lg_k: int = 14, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per calendar day: an estimate of distinct non-NULL ``key`` values.
-
-    One HLL sketch per day (2**14 registers, about 0.8% standard error)
-    carries the large days.  A few hash collisions could still move a small
-    count by several percent, so days estimated below ``exact_below`` are
-    recounted exactly; their (day, key) pairs are few, and partial
-    aggregation collapses them before the shuffle.  The list of small days is
-    bounded by the calendar.
-    """
+                            lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per day of the cursor: an HLL sketch estimate of distinct keys, from one scan."""
     c = F.col(cursor)
     days = df.where(c.isNotNull()).withColumn("day", F.to_date(c))
-    est = days.groupBy("day").agg(approx_distinct(F.col(key), df.schema[key].dataType, lg_k).alias("approx_accounts"))
-    small = [r["day"] for r in est.where(F.col("approx_accounts") < exact_below).select("day").collect()]
-    if not small:
-        return est
-    exact = (days.where(F.col("day").isin(small)).groupBy("day")
-             .agg(F.countDistinct(key).alias("_exact")))
-    return (est.join(exact, "day", "left")
-            .select("day", F.coalesce("_exact", "approx_accounts").cast("bigint").alias("approx_accounts")))
+    return days.groupBy("day").agg(approx_distinct(F.col(key), df.schema[key].dataType, lg_k).cast("bigint").alias("approx_accounts"))
 
 
 def arrival_lag_quantiles(df: DataFrame, cursor: str = "created_at", arrival: str = "inserted_at",
@@ -163,17 +136,17 @@ def volume_anomalies(daily: DataFrame, lookback: int = 28, threshold: float = 3.
                       .alias("flagged"))
 
 
-def complete_days(daily: DataFrame, lookback: int = 28, floor: float = 0.5) -> DataFrame:
+def complete_days(daily: DataFrame, weeks: int = 4, floor: float = 0.5) -> DataFrame:
     """``daily`` without each series' incomplete tail.
 
     A series ends where the data stops arriving, so its last days can hold a
     fraction of their rows.  A day is complete when it holds at least
-    ``floor`` times the mean of the ``lookback`` days before it; days after a
-    series' last complete day are dropped.  Per-series windows hold one row
+    ``floor`` times the mean of the same weekday in the ``weeks`` before it, so a
+    quiet weekend stays; days after a series' last complete day are dropped.  Per-series windows hold one row
     per day, so they are bounded by the calendar.
     """
-    w = W.partitionBy("series").orderBy("day")
-    mean_before = F.avg("rows").over(w.rowsBetween(-lookback, -1))
+    w = W.partitionBy("series", F.dayofweek("day")).orderBy("day")
+    mean_before = F.avg("rows").over(w.rowsBetween(-weeks, -1))
     flagged = daily.withColumn("_ok", F.col("rows") >= F.lit(floor) * F.coalesce(mean_before, F.col("rows")))
     last_ok = flagged.where("_ok").groupBy("series").agg(F.max("day").alias("_last_ok"))
     return flagged.join(last_ok, "series").where(F.col("day") <= F.col("_last_ok")).drop("_ok", "_last_ok")
@@ -185,8 +158,8 @@ def volume_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataF
     ``daily`` holds ``series, day, rows`` with every calendar day present.
     The forecast for a day is the mean of the same weekday over the last
     ``weeks`` weeks (a seasonal-naive model: loads follow the week), scaled
-    by the trend of the last ``weeks`` weeks against the ``weeks`` before.
-    Low and high are the smallest and largest of those same-weekday values.
+    to the level of the last seven days.  Low and high are the smallest and
+    largest of those same-weekday values, scaled alike.
     """
     daily = complete_days(daily)
     last = daily.groupBy("series").agg(F.max("day").alias("_last"))
@@ -194,19 +167,16 @@ def volume_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataF
     span = weeks * 7
     d = d.withColumn("_age", F.datediff("_last", "day"))
     recent = d.where(F.col("_age") < span)
-    before = d.where((F.col("_age") >= span) & (F.col("_age") < 2 * span))
-    trend = (recent.groupBy("series").agg(F.sum("rows").alias("_r"))
-             .join(before.groupBy("series").agg(F.sum("rows").alias("_b")), "series", "left")
-             .select("series", F.when(F.col("_b") > 0, F.col("_r") / F.col("_b")).otherwise(F.lit(1.0)).alias("trend")))
+    level = recent.groupBy("series").agg(F.avg("rows").alias("_all"), F.avg(F.when(F.col("_age") < 7, F.col("rows"))).alias("_week"))
+    trend = level.select("series", F.when(F.col("_all") > 0, F.col("_week") / F.col("_all")).otherwise(F.lit(1.0)).alias("trend"))
     prof = (recent.groupBy("series", F.dayofweek("day").alias("_dow"))
             .agg(F.avg("rows").alias("_mean"), F.min("rows").alias("_lo"), F.max("rows").alias("_hi")))
     ahead = last.select("series", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon)))
                         .alias("day"))
     out = (ahead.withColumn("_dow", F.dayofweek("day")).join(prof, ["series", "_dow"], "left")
            .join(trend, "series", "left"))
-    scale = F.least(F.greatest(F.col("trend"), F.lit(0.5)), F.lit(2.0))
-    return out.select("series", "day", (F.col("_mean") * scale).alias("forecast_rows"),
-                      F.col("_lo").cast("double").alias("low_rows"), F.col("_hi").cast("double").alias("high_rows"))
+    return out.select("series", "day", *[(F.col(c) * F.col("trend")).alias(name) for c, name in
+                                         (("_mean", "forecast_rows"), ("_lo", "low_rows"), ("_hi", "high_rows"))])
 
 
 # ---------------------------------------------------------------------------
@@ -219,7 +189,7 @@ def column_profile_job(spark: SparkSession, data_dir: str, table: str = "txn_log
 
 
 def approx_column_distinct(spark: SparkSession, data_dir: str, table: str = "txn_log") -> DataFrame:
-    """Estimated distinct values per column of a table, exact for small counts."""
+    """Estimated distinct values per column of a table."""
     return approx_distinct_per_column(TableFolder(spark, data_dir)(table))
 
 

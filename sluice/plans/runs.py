@@ -268,7 +268,7 @@ def read_target_with_drift(spark: SparkSession, data_dir: str, first_job: int =
     return merged.select(*order)
 
 
-def arrival_watermark_load(spark: SparkSession, data_dir: str, job_id: int = 104, runs: int = 30,
+def arrival_watermark_load(spark: SparkSession, data_dir: str, job_id: int = 104, now=DEFAULT_NOW,
                            chunk: int = 92) -> DataFrame:
     """Load a job by arrival watermark: each daily run takes the rows that arrived
     after the previous run's mark, up to and including its own.
@@ -276,7 +276,7 @@ def arrival_watermark_load(spark: SparkSession, data_dir: str, job_id: int = 104
     The job's cursor must be an arrival stamp (when the row reached the
     source, like ``inserted_at``), so every row with a stamp up to a mark has
     arrived by the time that mark is taken.  Run ``k`` loads ``(W + (k-1) days,
-    W + k days]`` from the job's window start ``W``: consecutive runs neither
+    W + k days]`` from the job's window start ``W``, until the next mark would lie after ``now``: consecutive runs neither
     overlap nor leave gaps, and a late row lands in the run after it arrives
     instead of being skipped.  One row per run: job, run number, the two
     marks and rows written.
@@ -286,7 +286,7 @@ def arrival_watermark_load(spark: SparkSession, data_dir: str, job_id: int = 104
     if job.start is None:
         raise LoadError(f"job {job_id} has no starting mark")
     job.end = job.start + loader.step
-    out = catch_up(loader, job, job.start + (runs + 1) * loader.step, chunk, LEFT_OPEN)
+    out = catch_up(loader, job, parse_ts(now) + dt.timedelta(microseconds=1), chunk, LEFT_OPEN)
     loader.flush()
     return spark.createDataFrame(out, "job_id bigint, run_no int, watermark_from timestamp_ntz, "
                                       "watermark_to timestamp_ntz, rows_written bigint")

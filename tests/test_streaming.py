@@ -49,7 +49,7 @@ def test_dedupe_upsert_lateness_match_batch(spark, txn, workdir):
     _split(txn, src, 4)
     s = lambda: file_stream(spark, src, schema=txn.schema)
     dedupe_stream(s(), workdir + "/dedupe", workdir + "/ck1").awaitTermination()
-    assert bag(spark.read.parquet(workdir + "/dedupe").collect()) == bag(txn.distinct().collect())
+    assert bag(spark.read.parquet(workdir + "/dedupe").drop("batch_id", "arrival_day").collect()) == bag(txn.distinct().collect())
 
     table = KeyedTable(spark, workdir + "/keyed", buckets=4)
     upsert_stream(s(), table, workdir + "/ck2").awaitTermination()
@@ -87,5 +87,5 @@ def test_dedupe_and_upsert_resume_after_restart(spark, txn, workdir):
     for _ in range(2):                                             # restart, then restart again with nothing new
         dedupe_stream(s(), workdir + "/dedupe", workdir + "/ck1").awaitTermination()
         upsert_stream(s(), table, workdir + "/ck2").awaitTermination()
-    assert bag(spark.read.parquet(workdir + "/dedupe").collect()) == bag(txn.distinct().collect())
+    assert bag(spark.read.parquet(workdir + "/dedupe").drop("batch_id", "arrival_day").collect()) == bag(txn.distinct().collect())
     assert bag(table.read().collect()) == bag(latest_versions(txn).collect())
