@@ -1,6 +1,6 @@
 """Command line: run the loader or one of the reports over a folder of tables.
 
-    python -m sluice run      DATA_DIR [--now ISO] [--stop-on-error] [--target-root DIR] [--state DIR]
+    python -m sluice run      DATA_DIR [--now ISO] [--stop-on-error] [--catch-up] [--target-root DIR] [--state DIR]
                                        [--jdbc PROPS.json [--config-url URL] [--partition TABLE=COLUMN:N]...]
     python -m sluice dry-run  DATA_DIR
     python -m sluice validate DATA_DIR
@@ -28,6 +28,7 @@ from pyspark.sql import SparkSession
 
 from sluice.operators import profiling, quality, snapshots, versions
 from sluice.plans import catalog, dryrun, history, runs
+from sluice.plans.catalog import WINDOW
 from sluice.plans.loads import ALL_MODES, ROW_WINDOW_MODES, SNAPSHOT_MODES, Loader
 from sluice.sources.jdbc import JdbcSource
 from sluice.sources.tables import SOURCE_TABLES, TableFolder
@@ -78,6 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--stop-on-error", action="store_true", help="stop at the first failing job")
     r.add_argument("--loader", choices=sorted(LOADERS), default="all", help="which jobs a run handles (default: all)")
     r.add_argument("--job", type=int, action="append", help="run this job only (repeatable)")
+    r.add_argument("--catch-up", action="store_true", help="run the window jobs again and again until their windows reach the run time")
     r.add_argument("--on-replay", choices=["append", "replace"], default="append",
                    help="replace the rows of a window that was written before, or add to them")
     r.add_argument("--on-drift", choices=["record", "fail"], default="record", help="refuse appends that change a column's type")
@@ -121,8 +123,11 @@ def main(argv: list[str] | None = None) -> int:
                         use_mappings=mapped, on_replay=args.on_replay, on_drift=args.on_drift)
         plan = loader.plan(t("etl_jobs"), t("conn_profiles"), t("field_maps") if mapped else None, args.job)
         now = dt.datetime.fromisoformat(args.now) if args.now else dt.datetime.now()
-        out = loader.run(plan, now, on_error="stop" if args.stop_on_error else "continue")
-        df = loader.report(out, reports_dir=f"{state}/reports")
+        if args.catch_up:
+            df = runs.catch_up_jobs(loader, [j for j in plan if loader.mode_of(j) == WINDOW and not loader.failure(j, WINDOW)], now)
+        else:
+            out = loader.run(plan, now, on_error="stop" if args.stop_on_error else "continue")
+            df = loader.report(out, reports_dir=f"{state}/reports")
     elif args.cmd == "dry-run":
         df = dryrun.load_plan_dry_run(spark, args.data_dir)
     elif args.cmd == "validate":

@@ -14,6 +14,7 @@ which at 1% error is thousands of fields per column and slow to compile).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -31,14 +32,17 @@ QUANTILE_ACCURACY = 100_000
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: NULL count and exact distinct non-NULL values, in one aggregate."""
-    aggs = []
-    for c in df.columns:
-        aggs += [(F.count(F.lit(1)) - F.count(qcol(c))).alias(f"n_{c}"), F.countDistinct(qcol(c)).alias(f"d_{c}")]
-    wide = df.agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`n_{c}`").cast("bigint").alias("nulls"),
-                               F.col(f"`d_{c}`").cast("bigint").alias("distinct_values")) for c in df.columns])
-    return wide.select(F.explode(pairs).alias("p")).select("p.*")
+    """Per column: NULL count and exact distinct non-NULL values.
+
+    Each column is counted by value on its own, so its scan reads that column alone
+    and each task sends one row per distinct value.
+    """
+    def one(c: str) -> DataFrame:
+        values = df.groupBy(qcol(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+                          F.count("v").alias("distinct_values")).select(F.lit(c).alias("column_name"), "nulls", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(one, df.columns))
 
 
 def approx_distinct_per_column(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

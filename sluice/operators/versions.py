@@ -5,13 +5,14 @@ replay, exact repeats of rows.  These operators turn such a target into
 keyed views.  The winning version is the greatest by the leading columns
 (``updated_at``, ``inserted_at``) and then by all other columns (see
 :mod:`sluice.functions.ordering`), computed with one partially aggregated
-``max`` per key -- no window sort, no per-key row lists, so a key with a third
-of all versions still reduces to one row per task before the shuffle.
+``max`` per key: no per-key row lists, so a key with a third of all versions
+still reduces to one row per task before the shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from sluice.functions.ordering import greatest_row
 from sluice.functions.timeutil import parse_ts, ts_literal
 from sluice.operators.windows import in_window
 from sluice.sources.tables import TableFolder
-from sluice.workspace import cut_lineage, new_workdir, path_exists
+from sluice.workspace import new_workdir, path_exists, rename_folder
 
 LATEST_ORDER = ("updated_at", "inserted_at")
 
@@ -59,53 +60,47 @@ def merge_latest(target: DataFrame, incoming: DataFrame, key: str = "txn_id",
 # Keyed Parquet tables
 
 
-BUCKET_COL = "key_bucket"
+MERGE_COL = "merge_id"
 
 
 class KeyedTable:
-    """A Parquet folder holding one row per key, hash-partitioned into buckets.
-
-    A merge rewrites only the buckets its incoming keys fall into: the touched
-    buckets are read (partition-pruned), merged with the incoming rows,
-    materialised in the shared checkpoint folder, and written back with
-    dynamic partition overwrite, which swaps each touched bucket as a whole at
-    commit.  Every key lives in exactly one bucket, so readers see each key
-    either before or after the merge, never half-way.  Replaying a merge
-    writes the same rows again.
+    """A Parquet folder that holds the latest version of every key.
+
+    A merge adds one folder with the greatest version of each incoming key, and
+    reading takes the greatest version over all folders.  So a merge costs what
+    comes in, not what is stored.  Its folder is written under a hidden name and
+    renamed when complete: readers see all of a merge or nothing, and one that
+    stops half-way changes nothing.  A merge whose ``merge_id`` is already there is
+    a replay and adds nothing.  After many merges, :meth:`folded` writes the
+    current rows as the first merge of a new table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "txn_id", buckets: int = 64,
-                 leading: Sequence[str] = LATEST_ORDER):
+    def __init__(self, spark: SparkSession, path: str, key: str = "txn_id", leading: Sequence[str] = LATEST_ORDER):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.buckets = buckets
         self.leading = tuple(leading)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET_COL)
+        return greatest_row(self.spark.read.parquet(self.path).drop(MERGE_COL), self.key, self.leading)
 
-    def merge(self, incoming: DataFrame) -> None:
+    def merge(self, incoming: DataFrame, merge_id: int | str | None = None) -> None:
         """Upsert ``incoming`` (any number of versions per key) into the table."""
-        inc = greatest_row(incoming, self.key, self.leading).withColumn(BUCKET_COL, self._bucket())
-        if self.exists():
-            touched = [r[0] for r in inc.select(BUCKET_COL).distinct().collect()]
-            current = self.spark.read.parquet(self.path).where(F.col(BUCKET_COL).isin(touched))
-            cols = [c for c in inc.columns if c != BUCKET_COL]
-            merged = merge_latest(current.select(cols), inc.select(cols), self.key, self.leading)
-            merged = cut_lineage(merged.withColumn(BUCKET_COL, self._bucket()))
-        else:
-            merged = inc
-        # Rebalance rather than repartition: AQE splits a bucket that holds far
-        # more rows than the others across several writers.
-        (merged.hint("rebalance", BUCKET_COL).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(self.path))
+        target = f"{self.path}/{MERGE_COL}={uuid.uuid4().hex if merge_id is None else merge_id}"
+        if path_exists(self.spark, target):
+            return
+        hidden = f"{self.path}/_merging-{uuid.uuid4().hex}"
+        greatest_row(incoming, self.key, self.leading).write.parquet(hidden)
+        rename_folder(self.spark, hidden, target)
+
+    def folded(self, path: str) -> KeyedTable:
+        """A new table at ``path`` with the current rows in one folder."""
+        table = KeyedTable(self.spark, path, self.key, self.leading)
+        table.merge(self.read())
+        return table
 
 
 # ---------------------------------------------------------------------------

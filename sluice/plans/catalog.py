@@ -46,13 +46,40 @@ OPTIONAL_JOB_COLUMNS = {
 }
 
 
+#: Other names of catalog columns.
+JOB_NAMES = {"id": "job_id", "schemaName": "schema_name", "tableName": "table_name"}
+
+
+def _renamed(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    return df.withColumnsRenamed({a: b for a, b in names.items() if a in df.columns and b not in df.columns})
+
+
+def conform_profiles(profiles: DataFrame) -> DataFrame:
+    """Connection profiles keyed by ``profile_id``, which may be called ``id``."""
+    return _renamed(profiles, {"id": "profile_id"})
+
+
+def conform_maps(field_maps: DataFrame) -> DataFrame:
+    """Field mappings with ``map_id``, which may be called ``id`` or be absent (then in the order of their names)."""
+    out = _renamed(field_maps, {"id": "map_id"})
+    return out if "map_id" in out.columns else out.withColumn("map_id", F.lit(None).cast("bigint"))
+
+
 def conform_catalog(etl_jobs: DataFrame) -> DataFrame:
     """The job catalog with every optional column present (NULL where a catalog has none).
 
     A catalog that only copies whole tables needs no window columns, and one
     without snapshot jobs no ``source_updated_at``; the loader reads them all.
+    Catalogs of other tools are taken as they are: columns named as in
+    ``JOB_NAMES``, an ``incremental_field`` that holds the table's last update time
+    instead of a column name (its jobs are snapshot jobs), and no ``profile_id``
+    where all jobs use profile 1.
     """
-    out = etl_jobs
+    out = _renamed(etl_jobs, JOB_NAMES)
+    if "incremental_field" in out.columns and out.schema["incremental_field"].dataType.typeName().startswith(("timestamp", "date")):
+        out = out.withColumn("source_updated_at", F.col("incremental_field").cast("timestamp_ntz")).drop("incremental_field")
+    if "profile_id" not in out.columns:
+        out = out.withColumn("profile_id", F.lit(1).cast("bigint"))
     for name, dtype in OPTIONAL_JOB_COLUMNS.items():
         if name not in out.columns:
             out = out.withColumn(name, F.lit(None).cast(dtype))
@@ -75,7 +102,7 @@ def route_load_mode(jobs: DataFrame) -> DataFrame:
 
 def attach_profiles(jobs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Left-join each job to its profile's host and URL prefix; no credentials."""
-    p = profiles.select("profile_id", "db_host", "jdbc_url")
+    p = conform_profiles(profiles).select("profile_id", "db_host", "jdbc_url")
     return jobs.join(p, on="profile_id", how="left")
 
 
@@ -137,7 +164,7 @@ def gather_mappings(jobs: DataFrame, field_maps: DataFrame) -> DataFrame:
     A job's list is bounded by the width of its source table.  Rows of jobs
     not in the catalog disappear with the left join.
     """
-    per_job = (field_maps.groupBy("etl_table_id")
+    per_job = (conform_maps(field_maps).groupBy("etl_table_id")
                .agg(F.array_sort(F.collect_list(F.struct("map_id", "source_field", "destination_field")))
                     .alias("_m")))
     pairs = F.transform(F.col("_m"), lambda m: F.struct(m["source_field"].alias("source_field"),
@@ -167,6 +194,7 @@ def validate_field_maps(field_maps: DataFrame, jobs: DataFrame, source_columns:
     Every row of a conflicting group is listed.
     """
     spark = field_maps.sparkSession
+    field_maps = conform_maps(field_maps)
     cols = _source_columns_frame(spark, source_columns).withColumn("_col_ok", F.lit(True))
     known_tables = spark.createDataFrame([(t, True) for t in source_columns], "table_name string, _table_ok boolean")
     j = jobs.select(F.col("job_id").alias("etl_table_id"), "table_name", F.lit(True).alias("_is_job"))

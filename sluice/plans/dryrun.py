@@ -18,6 +18,9 @@ from sluice.operators.windows import qcol
 from sluice.plans.catalog import SNAPSHOT, WINDOW, conform_catalog, load_mode, source_columns_of, validate_catalog
 from sluice.sources.tables import SOURCE_TABLES, TableFolder
 
+#: Problems that a run reports but loads in spite of.
+WARNINGS = ("shared_target", "reversed_window")
+
 DRY_RUN_SCHEMA = "job_id bigint, rows_to_write bigint"
 
 
@@ -59,7 +62,8 @@ def dry_run(spark: SparkSession, etl_jobs: DataFrame, profiles: DataFrame, field
     j = (etl_jobs.join(problems, "job_id", "left")
          .withColumn("mode", mode)
          .withColumn("problems", F.coalesce("problems", F.array().cast("array<string>")))
-         .withColumn("would_load", (F.col("mode") != "skip") & (F.size("problems") == 0)
+         .withColumn("would_load", (F.col("mode") != "skip") & (F.size(F.array_except("problems", F.array(*[F.lit(w) for w in WARNINGS]))) == 0)
+                     & F.col("location").isNotNull()
                      & ((F.col("mode") != SNAPSHOT) | due)))
     todo = [(r["job_id"], r["mode"], r["table_name"], r["incremental_field"], r["start_date_time"],
              r["end_date_time"], None)

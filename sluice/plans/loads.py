@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.mapping import MappingError, rename_mapped, resolve_mapping
 from sluice.operators.windows import in_window
-from sluice.plans.catalog import FULL, SKIP, SNAPSHOT, WINDOW, conform_catalog
+from sluice.plans.catalog import FULL, SKIP, SNAPSHOT, WINDOW, conform_catalog, conform_maps, conform_profiles
 from sluice.plans.state import AttemptLog, StateTable
 from sluice.sinks.parquet import DRIFT_SCHEMA, LOAD_PARTITION, drift_report, has_plain_files, write_counted
 from sluice.workspace import path_exists
@@ -211,10 +211,10 @@ class Loader:
         if job_ids is not None:
             etl_jobs = etl_jobs.where(F.col("job_id").isin([int(i) for i in job_ids]))
         jobs = self.state.overlay(etl_jobs, seq_col="run_seq")
-        prof = conn_profiles.select("profile_id", "jdbc_url")
+        prof = conform_profiles(conn_profiles).select("profile_id", "jdbc_url")
         j = jobs.join(prof, "profile_id", "left")
         if field_maps is not None and self.use_mappings:
-            m = (field_maps.groupBy(F.col("etl_table_id").alias("job_id"))
+            m = (conform_maps(field_maps).groupBy(F.col("etl_table_id").alias("job_id"))
                  .agg(F.array_sort(F.collect_list(F.struct("map_id", "source_field", "destination_field")))
                       .alias("fields")))
             j = j.join(m, "job_id", "left")

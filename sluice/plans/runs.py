@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.timeutil import parse_ts
+from sluice.operators.mapping import rename_mapped
 from sluice.operators.windows import CLOSED, LEFT_OPEN, successive_windows
 from sluice.plans.catalog import FULL, WINDOW
 from sluice.plans.loads import (
@@ -201,6 +202,8 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92, bounds
         remaining = math.ceil((now - job.end) / step)
         n = min(chunk, remaining)
         tagged = successive_windows(source, job.incremental_field, job.start, job.end, n, step, bounds, "_run")
+        if loader.use_mappings and job.fields:
+            tagged = rename_mapped(tagged, [*job.fields, ("_run", "_run")])
         # The chunk is one write into one folder named by the job and its first window,
         # so replaying an uncommitted chunk replaces exactly what it wrote.
         obs = Observation(f"catchup_{job.job_id}_{uuid.uuid4().hex[:12]}")
@@ -220,31 +223,36 @@ def catch_up(loader: Loader, job: Job, now: dt.datetime, chunk: int = 92, bounds
     return out
 
 
-def catch_up_to_now(spark: SparkSession, data_dir: str, job_ids=(101, 104, 105), now=DEFAULT_NOW,
-                    chunk: int = 92) -> DataFrame:
-    """Run each listed window job until it has caught up to ``now``; one row per run.
-
-    ``chunk`` runs share one scan and one write; state is committed after each chunk.
-    """
-    loader, t, _ = make_loader(spark, data_dir, "catch-up", use_mappings=False)
-    plan = loader.plan(t("etl_jobs"), t("conn_profiles"), None, list(job_ids))
+def catch_up_jobs(loader: Loader, jobs: list[Job], now: dt.datetime, chunk: int = 92) -> DataFrame:
+    """:func:`catch_up` for several window jobs; one row per run."""
     rows = []
     # Jobs with distinct targets catch up concurrently; state commits are serialised.
     by_target: dict[str, list[Job]] = {}
-    for job in plan:
+    for job in jobs:
         by_target.setdefault(loader.target_of(job), []).append(job)
 
-    def run_group(jobs):
-        return [r for job in jobs for r in catch_up(loader, job, parse_ts(now), chunk)]
+    def run_group(group):
+        return [r for job in group for r in catch_up(loader, job, now, chunk)]
 
     with ThreadPoolExecutor(max_workers=loader.max_parallel) as pool:
         for part in pool.map(run_group, by_target.values()):
             rows += part
     loader.flush()
-    return spark.createDataFrame(rows, "job_id bigint, run_no int, window_start timestamp_ntz, "
+    return loader.spark.createDataFrame(rows, "job_id bigint, run_no int, window_start timestamp_ntz, "
                                        "window_end timestamp_ntz, rows_written bigint")
 
 
+def catch_up_to_now(spark: SparkSession, data_dir: str, job_ids=(101, 104, 105), now=DEFAULT_NOW,
+                    chunk: int = 92) -> DataFrame:
+    """Run each listed window job until it has caught up to ``now``; one row per run.
+
+    ``chunk`` runs share one scan and one write; state is committed after each chunk.
+    """
+    loader, t, _ = make_loader(spark, data_dir, "catch-up", use_mappings=False)
+    plan = loader.plan(t("etl_jobs"), t("conn_profiles"), None, list(job_ids))
+    return catch_up_jobs(loader, plan, parse_ts(now), chunk)
+
+
 def check_schema_drift(spark: SparkSession, data_dir: str, first_job: int = 101, next_job: int = 111,
                        now=DEFAULT_NOW) -> DataFrame:
     """Drift report for appending ``next_job``'s mapped rows onto the target that

@@ -12,12 +12,12 @@ left off:
   and dropped by a fixed allowed lateness; each micro-batch's counts are
   written to their own partition (a replayed batch rewrites only itself) and
   the result is their sum, so it depends on the values, not on batch timing;
-* :func:`dedupe_stream` -- exact repeated rows dropped, with state bounded by
-  a watermark on the arrival column;
+* :func:`dedupe_stream` -- exact repeated rows dropped, by comparison with what
+  earlier batches wrote for the same arrival days;
 * :func:`upsert_stream` -- each batch merged into a keyed table of latest
   versions (:class:`~sluice.operators.versions.KeyedTable`);
 * :func:`job_state_stream` -- each job's current load state kept from the run
-  log with ``applyInPandasWithState`` (one small state per job).
+  log, as one small row per job and batch.
 
 All of them run with ``trigger(availableNow=True)`` by default: process
 everything present, then stop; run again later to pick up new files.
@@ -25,17 +25,13 @@ everything present, then stop; run again later to pick up new files.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.operators.versions import KeyedTable
 from sluice.operators.windows import window_condition
 from sluice.functions.timeutil import shift_days
+from sluice.sources.tables import TableFolder
 from sluice.workspace import new_workdir, path_exists, path_is_dir
 
 
@@ -130,7 +126,7 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str):
     """Start merging each micro-batch into ``table`` (latest version per key)."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        table.merge(batch, batch_id)
 
     return _run(stream.writeStream.foreachBatch(merge_batch), checkpoint).start()
 
@@ -138,69 +134,36 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str):
 # ---------------------------------------------------------------------------
 # Job state from the run log
 
-JOB_STATE_OUT = ("job_id long, last_ok_started_at timestamp_ntz, last_ok_run_id long, "
-                 "last_ok_window_start timestamp_ntz, last_ok_window_end timestamp_ntz, failed_since long")
-JOB_STATE_STATE = ("last_ok_started_at timestamp_ntz, last_ok_run_id long, last_ok_window_start timestamp_ntz, "
-                   "last_ok_window_end timestamp_ntz, failed_runs string")
-
-
-def _update_job_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new run-log rows of one job into its state: the last ok run and the
-    distinct failed runs started after it (kept as ``run_id=started_at`` items)."""
-    if state.exists:
-        st, rid, ws, we, failed_txt = state.get
-        failed = dict(item.split("=", 1) for item in failed_txt.split(";") if item) if failed_txt else {}
-        failed = {int(k): pd.Timestamp(v) for k, v in failed.items()}
-    else:
-        st = rid = ws = we = None
-        failed = {}
-    for pdf in batches:
-        ok = pdf[pdf["state"] == "ok"]
-        for r in ok.itertuples(index=False):
-            if st is None or (r.started_at, r.run_id) > (st, rid):
-                st, rid, ws, we = r.started_at, r.run_id, r.window_start, r.window_end
-        bad = pdf[pdf["state"] == "failed"]
-        for r in bad.itertuples(index=False):
-            failed[int(r.run_id)] = r.started_at
-    if st is not None:
-        failed = {k: v for k, v in failed.items() if v > st}
-    state.update((st, rid, ws, we, ";".join(f"{k}={v.isoformat()}" for k, v in failed.items())))
-    yield pd.DataFrame({"job_id": [key[0]], "last_ok_started_at": [st], "last_ok_run_id": [rid],
-                        "last_ok_window_start": [ws], "last_ok_window_end": [we],
-                        "failed_since": [len(failed)]})
-
-
 def job_state_stream(stream: DataFrame, target: str, checkpoint: str):
     """Start maintaining each job's current state from a stream of run-log rows.
 
-    Each micro-batch emits the new state of the jobs it touched; the emitted
-    rows are written to their batch's own partition, and the current state of
-    a job is its row from the latest batch.
+    Each micro-batch adds, per job, its last ok run and its failed runs, in a
+    partition of its own that a replay rewrites.
     """
-    rows = (stream.withColumn("state", F.lower(F.trim("status")))
-            .select("job_id", "run_id", "started_at", "window_start", "window_end", "state"))
-    updates = rows.groupBy("job_id").applyInPandasWithState(
-        _update_job_state, JOB_STATE_OUT, JOB_STATE_STATE, "update", GroupStateTimeout.NoTimeout)
+    state = F.lower(F.trim("status"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        ok = F.when(state == "ok", F.struct("started_at", "run_id", "window_start", "window_end"))
+        failed = F.when(state == "failed", F.struct("started_at", "run_id"))
+        (batch.groupBy("job_id").agg(F.max(ok).alias("last"), F.collect_set(failed).alias("failed"))
+         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
 
-    return _run(updates.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint).start()
+    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint).start()
 
 
 def job_state_table(spark: SparkSession, target: str) -> DataFrame:
-    """Each job's current state: its row from the latest batch that emitted it."""
-    emitted = spark.read.parquet(target)
-    latest = emitted.groupBy("job_id").agg(F.max(F.struct("batch_id", *[c for c in emitted.columns
-                                                                          if c not in ("job_id", "batch_id")])).alias("s"))
-    return latest.select(
-        "job_id", F.col("s.last_ok_run_id").alias("last_ok_run_id"),
-        F.col("s.last_ok_window_start").alias("last_ok_window_start"),
-        F.col("s.last_ok_window_end").alias("last_ok_window_end"),
-        shift_days(F.col("s.last_ok_window_start"), 1).alias("next_window_start"),
-        shift_days(F.col("s.last_ok_window_end"), 1).alias("next_window_end"),
-        F.col("s.failed_since").cast("bigint").alias("failed_since"))
+    """Each job's current state: its last ok run over all batches, and the distinct failed runs since."""
+    jobs = spark.read.parquet(target).groupBy("job_id").agg(
+        F.max("last").alias("s"), F.flatten(F.collect_list("failed")).alias("failed"))
+    since = F.filter("failed", lambda f: F.col("s").isNull() | (f["started_at"] > F.col("s.started_at")))
+    return jobs.select(
+        "job_id", F.col("s.run_id").alias("last_ok_run_id"),
+        F.col("s.window_start").alias("last_ok_window_start"),
+        F.col("s.window_end").alias("last_ok_window_end"),
+        shift_days(F.col("s.window_start"), 1).alias("next_window_start"),
+        shift_days(F.col("s.window_end"), 1).alias("next_window_end"),
+        F.size(F.array_distinct(F.array_compact(F.transform(since, lambda f: f["run_id"])))).cast("bigint").alias("failed_since"))
 
 
 # ---------------------------------------------------------------------------
@@ -226,13 +189,16 @@ def _await(q) -> None:
         raise q.exception()
 
 
-def stream_window_append(spark: SparkSession, data_dir: str, start=dt.datetime(2024, 6, 1),
-                         end=dt.datetime(2024, 6, 2), column: str = "created_at") -> DataFrame:
-    """Follow the transaction files and append a window job's rows; return the target."""
+def stream_window_append(spark: SparkSession, data_dir: str, job_id: int = 101) -> DataFrame:
+    """Follow the transaction files and append the rows of a catalog job's window; return the target."""
+    job = TableFolder(spark, data_dir)("etl_jobs").where(F.col("job_id") == job_id).select(
+        "incremental_field", "start_date_time", "end_date_time").first()
+    if job is None or None in job:
+        raise ValueError(f"job {job_id} is no window job with both bounds")
     work = new_workdir(spark, "stream-window")
-    _await(window_append_stream(table_stream(spark, data_dir, "txn_log"), f"{work}/target", f"{work}/checkpoint",
-                                column, start, end))
-    return spark.read.parquet(f"{work}/target")
+    rows = table_stream(spark, data_dir, "txn_log")
+    _await(window_append_stream(rows, f"{work}/target", f"{work}/checkpoint", *job))
+    return spark.read.schema(rows.schema).parquet(f"{work}/target")
 
 
 def stream_daily_counts_with_lateness(spark: SparkSession, data_dir: str, allowed_days: int = 1) -> DataFrame:

@@ -43,15 +43,13 @@ def new_workdir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/sluice/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded plan.
-
-    Used where a plan reads a folder it is about to rewrite, and between long
-    chains of iterations.  Reliable checkpoints survive executor loss; local
-    checkpoints would not.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def rename_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a finished folder; on HDFS and local disks this happens at once or not at all."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(to)):
+        raise OSError(f"cannot rename {path} to {to}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

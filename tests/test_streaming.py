@@ -51,7 +51,7 @@ def test_dedupe_upsert_lateness_match_batch(spark, txn, workdir):
     dedupe_stream(s(), workdir + "/dedupe", workdir + "/ck1").awaitTermination()
     assert bag(spark.read.parquet(workdir + "/dedupe").drop("batch_id", "arrival_day").collect()) == bag(txn.distinct().collect())
 
-    table = KeyedTable(spark, workdir + "/keyed", buckets=4)
+    table = KeyedTable(spark, workdir + "/keyed")
     upsert_stream(s(), table, workdir + "/ck2").awaitTermination()
     assert bag(table.read().collect()) == bag(latest_versions(txn).collect())
 
@@ -80,7 +80,7 @@ def test_dedupe_and_upsert_resume_after_restart(spark, txn, workdir):
     early = txn.where("inserted_at < '2024-01-25'")
     _split(early, src, 2)
     s = lambda: file_stream(spark, src, schema=txn.schema)
-    table = KeyedTable(spark, workdir + "/keyed", buckets=4)
+    table = KeyedTable(spark, workdir + "/keyed")
     dedupe_stream(s(), workdir + "/dedupe", workdir + "/ck1").awaitTermination()
     upsert_stream(s(), table, workdir + "/ck2").awaitTermination()
     _split(txn.where("inserted_at >= '2024-01-25'"), src, 2)      # more files arrive while stopped

@@ -61,7 +61,7 @@ def test_merge_is_idempotent(spark):
 
 
 def test_keyed_table_replay_changes_nothing(spark, workdir):
-    t = KeyedTable(spark, workdir + "/keyed", buckets=4)
+    t = KeyedTable(spark, workdir + "/keyed")
     first = spark.createDataFrame([(i, "s", None, D(2024, 1, 1), None) for i in range(20)], SCHEMA)
     t.merge(first)
     upd = spark.createDataFrame([(3, "u", D(2024, 1, 2), D(2024, 1, 2), None), (99, "n", None, D(2024, 1, 2), None)],
