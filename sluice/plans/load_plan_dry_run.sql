@@ -34,7 +34,7 @@ w AS (
                 WHEN is_incremental = 1 THEN 'snapshot' ELSE 'skip' END AS mode
     FROM j LEFT JOIN pj USING (job_id)),
 d AS (
-    SELECT *, mode <> 'skip' AND len(list_filter(problems, x -> x NOT IN ('shared_target', 'reversed_window'))) = 0
+    SELECT *, mode <> 'skip' AND len(list_filter(problems, lambda x: x NOT IN ('shared_target', 'reversed_window'))) = 0
               AND location IS NOT NULL
               AND (mode <> 'snapshot' OR coalesce(source_updated_at BETWEEN start_date_time AND end_date_time, false))
               AS would_load
