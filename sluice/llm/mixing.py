@@ -121,7 +121,8 @@ def mix(docs: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) ->
     pieces = (placed.withColumn("_block", F.explode(F.sequence(block_of(F.col("_a")), block_of(F.col("_b") - 1))))
               .withColumn("_lo", F.greatest(F.col("_a"), _edge(F.col("_block"))))
               .withColumn("_hi", F.least(F.col("_b"), _edge(F.col("_block") + 1))))
-    return (pieces.join(ranked, ["_source", "_block"])
+    # The schedule grows with the words, though Spark takes it for as small as the plan it is unfolded from.
+    return (pieces.join(ranked.hint("merge"), ["_source", "_block"])
             .select("slot", "doc_id", "source", "copy", "size", (F.col("_lo") - F.col("_a")).alias("first_word"),
                     (F.col("_hi") - F.col("_lo")).alias("n_words")))
 
