@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.hotkeys import join_spread
 from sluice.llm.staging import documents, staged
 from sluice.llm.wordhash import mix, shingles, text_slices, words
 
@@ -125,7 +126,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series(out)
 
     same = F.pandas_udf(overlap, "boolean")
-    joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("_x")), "a")
+    # One document may stand for a large group and so be the ``a`` of very many pairs.
+    pairs = staged(pairs, "pairs")
+    joined = (join_spread(pairs, sets.select(F.col("doc_id").alias("a"), F.col("items").alias("_x")), "a", "b")
               .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("_y")), "b"))
     return joined.filter(same("_x", "_y")).select("a", "b")
 
@@ -142,14 +145,15 @@ def components(links: DataFrame) -> DataFrame:
         # Larger neighbours of a node move to its smallest neighbour.
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("m"))
-        large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = join_spread(both.filter("b > a"), low, "a", "b").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = staged(large, "links")
         # Smaller neighbours of a node, and itself, move to the smallest of them.
         low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).filter("a != b").distinct()
+        small = join_spread(large, low, "a", "b").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).filter("a != b").distinct()
         small = staged(small, "links")
         # Stable once every node hangs on one root and no root hangs on another.
         loose = small.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("a").union(
-            small.select("a").join(small.select(F.col("b").alias("a")), "a", "left_semi")).limit(1).count()
+            small.select("a").join(small.select(F.col("b").alias("a")).distinct(), "a", "left_semi")).limit(1).count()
         edges = small
         if not loose:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select(F.col("b"), F.col("b")).distinct())

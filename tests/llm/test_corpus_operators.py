@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm import language, mixing, neardup, neighbours, packing, passages, quality, sharding, suffixes, tokens, training_order
+from sluice.llm.hotkeys import join_spread
 from sluice.llm.numbering import permuted
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -47,6 +48,14 @@ def test_permutation_is_one_to_one(spark):
         assert sorted(r[0] for r in spark.range(n).select(permuted(F.col("id"), n, 5)).collect()) == list(range(n))
 
 
+def test_join_with_a_frequent_key(spark):
+    many = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("k"), F.col("id").alias("v"))
+    one = spark.range(2500).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
+    got = sorted(tuple(r) for r in join_spread(many, one, "k", "v").select("k", "v", "w").collect())
+    assert got == sorted((k, v, 2 * k) for v in range(3000) for k in [v if v % 3 else 7] if k < 2500)
+    assert not join_spread(many.limit(0), one, "k", "v").count()
+
+
 def test_shards_are_even_gapless_and_repeatable(docs, empty):
     rows = docs.select("doc_id", *sharding.text_keys(F.col("text")))
     got = sharding.shuffled_shards(rows, 4, 1).collect()
