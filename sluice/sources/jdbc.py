@@ -96,13 +96,18 @@ class JdbcSource:
         # the same ranges.  Use a new source per run.
         self._frames: dict[tuple[str, str], DataFrame] = {}
 
+    def options(self, url: str) -> dict[str, str]:
+        """Reader options for one database; ``properties`` override the defaults.
+
+        MySQL's driver heeds ``fetchsize`` only with ``useCursorFetch``; without
+        it, one executor would hold a whole table in memory.
+        """
+        cursor = {"useCursorFetch": "true"} if url.startswith("jdbc:mysql:") else {}
+        return {"fetchsize": str(self.fetchsize), "preferTimestampNTZ": str(self.prefer_ntz).lower(),
+                **cursor, **self.properties}
+
     def _reader(self, url: str):
-        r = (self.spark.read.format("jdbc").option("url", url)
-             .option("fetchsize", str(self.fetchsize))
-             .option("preferTimestampNTZ", str(self.prefer_ntz).lower()))
-        for k, v in self.properties.items():
-            r = r.option(k, v)
-        return r
+        return self.spark.read.format("jdbc").option("url", url).options(**self.options(url))
 
     def read(self, table: str, url: str | None = None) -> DataFrame:
         """The whole table with the source's own schema; filters and column
@@ -170,7 +175,5 @@ class JdbcSource:
 
     def read_ranges(self, url: str, table: str, column: str, bounds: Sequence) -> DataFrame:
         """One concurrent read per key range between explicit split points."""
-        props = dict(self.properties)
-        props.setdefault("fetchsize", str(self.fetchsize))
-        props.setdefault("preferTimestampNTZ", str(self.prefer_ntz).lower())
-        return self.spark.read.jdbc(url, table, predicates=range_predicates(column, bounds), properties=props)
+        return self.spark.read.jdbc(url, table, predicates=range_predicates(column, bounds),
+                                    properties=self.options(url))

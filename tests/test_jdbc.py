@@ -15,6 +15,13 @@ def test_read_needs_a_url(spark):
     assert src.columns("txn_log", None) is None
 
 
+def test_mysql_tables_are_fetched_in_steps(spark):
+    src = JdbcSource(spark, {"user": "loader", "fetchsize": "500"})
+    assert src.options("jdbc:mysql://host/db") == {
+        "fetchsize": "500", "preferTimestampNTZ": "true", "useCursorFetch": "true", "user": "loader"}
+    assert "useCursorFetch" not in src.options("jdbc:postgresql://host/db")
+
+
 def test_identifiers_are_quoted():
     assert quote_ident("odd`name") == "`odd``name`"
     assert quote_ident("a b", '"') == '"a b"'
