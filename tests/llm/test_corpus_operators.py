@@ -169,6 +169,24 @@ def test_chains_take_matches_in_order():
     assert passages.best_chains(at, other, size)[0] == (0, 2)
 
 
+def _prose(seed, n):
+    """Invented words that no other seed has."""
+    rng = random.Random(seed)
+    return [f"{seed}{rng.randrange(10 ** 6)}" for _ in range(n)]
+
+
+def _passages(spark, texts):
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    return sorted((r.doc_id, r.other_id, r.first_word, r.n_words) for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+
+
+def test_passages_go_on_behind_long_differences(spark):
+    head, foot = _prose("h", 80), _prose("f", 90)
+    # A page frame around different articles, and a copy with a paragraph put in.
+    texts = [head + _prose("a", 150) + foot, head + _prose("b", 200) + foot, head + _prose("c", 60) + _prose("a", 150) + foot]
+    assert _passages(spark, texts) == [(1, 0, 0, 80), (1, 0, 280, 90), (2, 0, 0, 80), (2, 0, 140, 240)]
+
+
 def test_neighbours_of_few_vectors_are_complete(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.normal(size=8).tolist()) for k in range(40)] + [(k, [1.0] * 8) for k in range(40, 70)]
