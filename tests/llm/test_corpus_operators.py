@@ -187,6 +187,11 @@ def test_passages_go_on_behind_long_differences(spark):
     assert _passages(spark, texts) == [(1, 0, 0, 80), (1, 0, 280, 90), (2, 0, 0, 80), (2, 0, 140, 240)]
 
 
+def test_passages_within_the_gap_of_a_copy_are_found(spark):
+    base, quote = _prose("a", 300), _prose("q", 60)
+    assert _passages(spark, [base, _prose("b", 40) + quote, base[:150] + quote + base[150:]]) == [(2, 0, 0, 150), (2, 0, 210, 150), (2, 1, 150, 60)]
+
+
 def test_neighbours_of_few_vectors_are_complete(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.normal(size=8).tolist()) for k in range(40)] + [(k, [1.0] * 8) for k in range(40, 70)]
