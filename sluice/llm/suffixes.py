@@ -314,13 +314,14 @@ def _without(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, digest string, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_BYTES, kept: bool = True) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Every byte covered by a string of ``length`` bytes that also starts in a document
     with a smaller id is removed; ``kept`` holds the others.  Strings are judged on
     the input.  NULL texts count as empty.  Rows without ``doc_id`` are left whole and
     repeat nothing.  Rows that share a ``doc_id`` do not make each other repeats.
+    Without ``kept`` that column is left out, and texts are not read again for it.
     """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select("doc_id", data.alias("text"), F.sha2(data, 256).alias("digest"), F.octet_length(data).cast("long").alias("n_bytes"))
@@ -334,16 +335,17 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PAR
     spans = staged(_repeats(_stretches(texts.join(anchors, "doc_id"), parts, length), length), "repeats")
     cut = _without(texts.join(spans, "doc_id").select("doc_id", "digest", "text", "spans"))
     cut = cut.dropDuplicates(["doc_id", "digest"])
-    whole = marks.join(first.withColumnRenamed("doc_id", "_first"), "digest", "left").withColumn("_copy", F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False)))
+    whole = (rows if kept else marks).join(first.withColumnRenamed("doc_id", "_first"), "digest", "left").withColumn("_copy", F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False)))
     same = (whole["doc_id"] == cut["doc_id"]) & (whole["digest"] == cut["digest"])
     full = F.col("_copy")
+    rest = [F.when(full, F.lit(b"")).otherwise(F.coalesce(cut["kept"], whole["text"])).alias("kept")] if kept else []
     return whole.join(cut, same, "left").select(
         whole["doc_id"], "n_bytes",
         F.when(full, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
         F.when(full, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(full, F.lit(sha256(b"").hexdigest())).otherwise(F.coalesce("kept_sha256", whole["digest"])).alias("kept_sha256"))
+        F.when(full, F.lit(sha256(b"").hexdigest())).otherwise(F.coalesce("kept_sha256", whole["digest"])).alias("kept_sha256"), *rest)
 
 
 def strip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings of earlier documents."""
-    return without_repeats(documents(spark, data_dir))
+    return without_repeats(documents(spark, data_dir), kept=False)

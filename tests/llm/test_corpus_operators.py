@@ -140,8 +140,10 @@ def test_repeated_strings_equal_brute_force(docs, empty):
             if first[b[k:k + 50]] < i:
                 gone[k:k + 50] = True
         rest = np.frombuffer(b, np.uint8)[~gone].tobytes()
-        expected.append((i, len(b), int(gone.sum()), int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum()), hashlib.sha256(rest).hexdigest()))
-    assert sorted(map(tuple, suffixes.without_repeats(docs).collect()), key=str) == sorted(expected, key=str)
+        expected.append((i, len(b), int(gone.sum()), int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum()), hashlib.sha256(rest).hexdigest(), rest))
+    found = [(*r[:5], bytes(r.kept)) for r in suffixes.without_repeats(docs).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, suffixes.without_repeats(docs, kept=False).collect()), key=str) == sorted((e[:5] for e in expected), key=str)
     assert suffixes.without_repeats(empty).count() == 0
 
 
