@@ -194,6 +194,15 @@ def test_passages_within_the_gap_of_a_copy_are_found(spark):
     assert _passages(spark, [base, _prose("b", 40) + quote, base[:150] + quote + base[150:]]) == [(2, 0, 0, 150), (2, 0, 210, 150), (2, 1, 150, 60)]
 
 
+def test_passages_end_before_chance_agreements(spark):
+    shared, more, chance = _prose("s", 52), _prose("m", 400), _prose("c", 3)
+    texts = [part + _prose(f"x{k}", 30) + chance + _prose(f"z{k}", 50) for k, part in enumerate((shared, shared))]
+    assert _passages(spark, texts) == [(1, 0, 0, 52)]
+    # What lies behind a stretch with chance agreements only is found as well.
+    texts = [more + sum((_prose(f"x{k}{i}", 38) + chance for i in range(12)), []) + shared for k in range(2)]
+    assert _passages(spark, texts) == [(1, 0, 0, 400), (1, 0, 889, 55)]
+
+
 def test_neighbours_of_few_vectors_are_complete(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.normal(size=8).tolist()) for k in range(40)] + [(k, [1.0] * 8) for k in range(40, 70)]
