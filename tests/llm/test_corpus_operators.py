@@ -179,7 +179,7 @@ def _prose(seed, n):
 
 def _passages(spark, texts):
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
-    return sorted((r.doc_id, r.other_id, r.first_word, r.n_words) for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    return sorted((r.doc_id, r.other_id, r.first_word, r.n_words) for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect())
 
 
 def test_passages_go_on_behind_long_differences(spark):
@@ -203,6 +203,12 @@ def test_passages_end_before_chance_agreements(spark):
     assert _passages(spark, texts) == [(1, 0, 0, 400), (1, 0, 889, 55)]
 
 
+def test_passages_whose_pieces_came_earlier_are_found(spark):
+    whole = _prose("w", 120)
+    pieces = [_prose(f"x{k}", 60) + whole[k:k + 30] + _prose(f"y{k}", 60) for k in range(0, 120, 6)]
+    assert _passages(spark, [*pieces, whole, whole + _prose("z", 9)]) == [(21, 20, 0, 120)]
+
+
 def test_neighbours_of_few_vectors_are_complete(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.normal(size=8).tolist()) for k in range(40)] + [(k, [1.0] * 8) for k in range(40, 70)]
