@@ -12,15 +12,18 @@ import os
 import re
 import struct
 import sys
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Words, and parts of words, whose ids a worker remembers; a full memory starts afresh, which changes speed alone.
+#: Words, and parts of words, whose ids a worker remembers; beyond that it forgets those not met lately.
 KNOWN_WORDS = 400_000
+#: Latin letters and signs end here; below, letters neither combine nor change case by their neighbours.
+LATIN = 0x180
 
 
 def _memory() -> dict:
@@ -28,8 +31,8 @@ def _memory() -> dict:
     return sys.modules.setdefault("_worker_memory", ModuleType("_worker_memory")).__dict__
 
 
-def _ascii_parts(path: str) -> re.Pattern | None:
-    """How the tokenizer splits a lower-cased printable ASCII word, if it lower-cases and splits by one pattern."""
+def _latin_parts(path: str) -> re.Pattern | None:
+    """How the tokenizer splits a lower-cased printable Latin word, if it lower-cases and splits by one pattern."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     steps = (spec.get("normalizer") or {}).get("normalizers", [])
@@ -38,22 +41,45 @@ def _ascii_parts(path: str) -> re.Pattern | None:
         return None
     if not (split[0]["invert"] and split[0]["behavior"] == "Removed" and "Regex" in split[0]["pattern"]) or split[1]["add_prefix_space"]:
         return None
-    return re.compile(split[0]["pattern"]["Regex"].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
+    kind = lambda k: "".join(c for c in map(chr, range(128, LATIN)) if unicodedata.category(c)[0] == k)
+    return re.compile(split[0]["pattern"]["Regex"].replace(r"\p{L}", "a-z" + kind("L")).replace(r"\p{N}", "0-9" + kind("N")))
+
+
+class _Known(dict):
+    """Ids by word.  A missing word is looked up among those met earlier, then worked out."""
+
+    def __init__(self, work_out: Callable[[bytes], bytes]):
+        super().__init__()
+        self.work_out = work_out
+        self.earlier: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self.work_out(word)
+        if len(self) >= KNOWN_WORDS:
+            self.earlier = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 class WordTokenizer:
-    """Ids of UTF-8 texts as little-endian unsigned 16-bit arrays, one tokenizer call per new word."""
+    """Ids of UTF-8 texts as little-endian unsigned 16-bit arrays; a word is tokenized when first met."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path}: ids do not fit into 16 bits")
-        self.parts = _ascii_parts(path)
-        self.known: dict[bytes, bytes] = {}
-        self.known_parts: dict[str, bytes] = {}
+        names = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.names = {c: names.pre_tokenize_str(chr(c))[0][0] for c in range(161, LATIN)}  # how the vocabulary writes these letters
+        self.known, self.known_parts = _Known(self._word), {}
+        self.parts = _latin_parts(path)
+        self.plain = re.compile("[%s]+" % "".join(re.escape(chr(c)) for c in range(33, LATIN) if chr(c).isprintable() and c != 0x130))
 
     @classmethod
     def shared(cls, path: str) -> WordTokenizer:
@@ -63,37 +89,25 @@ class WordTokenizer:
             memory[path] = cls(path)
         return memory[path]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Plain ASCII words go straight to the vocabulary's merges, part by part; others through the whole tokenizer."""
-        rest = []
-        known_parts, tokenize = self.known_parts, self.tokenizer.model.tokenize
-        if len(known_parts) > KNOWN_WORDS:
-            known_parts.clear()
-        for w in words:
-            text = w.decode("utf-8", "replace")
-            if self.parts is None or not (text.isascii() and text.isprintable()) or "<|" in text:
-                rest.append((w, text))
-                continue
-            ids = []
-            for part in self.parts.findall(text.lower()):
-                got = known_parts.get(part)
-                if got is None:
-                    got = known_parts[part] = struct.pack(f"<{len(t := tokenize(part))}H", *[x.id for x in t])
-                ids.append(got)
-            self.known[w] = ids[0] if len(ids) == 1 else b"".join(ids)
-        for (w, _), e in zip(rest, self.tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
-            self.known[w] = struct.pack(f"<{len(e.ids)}H", *e.ids)
+    def _word(self, word: bytes) -> bytes:
+        """Plain Latin words go straight to the vocabulary's merges, part by part; others through the whole tokenizer."""
+        text = word.decode("utf-8", "replace")
+        if self.parts is None or b"<|" in word or not self.plain.fullmatch(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}H", *ids)
+        out, known = b"", self.known_parts
+        for part in self.parts.findall(text.lower()):
+            ids = known.get(part)
+            if ids is None:
+                if len(known) >= KNOWN_WORDS:
+                    known.clear()
+                found = self.tokenizer.model.tokenize(part if part.isascii() else part.translate(self.names))
+                ids = known[part] = struct.pack(f"<{len(found)}H", *[t.id for t in found])
+            out += ids
+        return out
 
     def ids(self, text: bytes) -> bytes:
-        words = text.split()  # bytes split at the six ASCII white-space characters only
-        known = self.known
-        new = set(words).difference(known)
-        if new:
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, text.split()))  # bytes split at the six ASCII white-space characters only
 
 
 def tokenized(docs: DataFrame, tokenizer: str, keep: list[str], end_id: int = 1) -> DataFrame:

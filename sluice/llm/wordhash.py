@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes, so memory stays flat for any batch.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _P = 0x9E3779B97F4A7C15 | 5  # odd, so it has an inverse modulo 2**64
 _SPACE = np.zeros(256, bool)
