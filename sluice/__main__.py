@@ -30,6 +30,7 @@ from sluice.operators import profiling, quality, snapshots, versions
 from sluice.plans import catalog, dryrun, history, runs
 from sluice.plans.catalog import WINDOW
 from sluice.plans.loads import ALL_MODES, ROW_WINDOW_MODES, SNAPSHOT_MODES, Loader
+from sluice.plans.control import ControlTable, state_updates
 from sluice.sources.jdbc import JdbcSource
 from sluice.sources.tables import SOURCE_TABLES, TableFolder
 from sluice.workspace import new_workdir, scale_settings
@@ -87,6 +88,8 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--state", help="state folder; default: a new folder under spark.checkpoint.dir")
     r.add_argument("--jdbc", help="JSON file of JDBC properties; source tables are then read through JDBC")
     r.add_argument("--config-url", help="JDBC URL of the config database holding the control tables")
+    r.add_argument("--skip-invalid", action="store_true", help="hold out jobs with any problem that validate lists (file sources)")
+    r.add_argument("--write-back", metavar="TABLE", help="after the run, write the new windows into this control table of the config database")
     r.add_argument("--partition", action="append", default=[],
                    help="TABLE=COLUMN:N reads TABLE as N concurrent key ranges of COLUMN (repeatable)")
     d = sub.add_parser("dry-run", help="what a run would do, writing nothing")
@@ -99,6 +102,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", help="write the report here as Parquet instead of printing it")
     args = ap.parse_args(argv)
 
+    if args.cmd == "run" and (args.skip_invalid and args.jdbc or args.write_back and not args.config_url):
+        ap.error("--skip-invalid needs a file source, --write-back a config database")
     spark = _session()
     if args.cmd == "run":
         t = TableFolder(spark, args.data_dir)
@@ -121,13 +126,16 @@ def main(argv: list[str] | None = None) -> int:
                     return source.read(name, config_url)
         loader = Loader(spark, source, state_path=state, target_root=args.target_root, modes=modes,
                         use_mappings=mapped, on_replay=args.on_replay, on_drift=args.on_drift)
-        plan = loader.plan(t("etl_jobs"), t("conn_profiles"), t("field_maps") if mapped else None, args.job)
+        plan = loader.plan(t("etl_jobs"), t("conn_profiles"), t("field_maps") if mapped else None, args.job,
+                           catalog.validate_catalog_job(spark, args.data_dir) if args.skip_invalid else None)
         now = dt.datetime.fromisoformat(args.now) if args.now else dt.datetime.now()
         if args.catch_up:
             df = runs.catch_up_jobs(loader, [j for j in plan if loader.mode_of(j) == WINDOW and not loader.failure(j, WINDOW)], now)
         else:
             out = loader.run(plan, now, on_error="stop" if args.stop_on_error else "continue")
             df = loader.report(out, reports_dir=f"{state}/reports")
+        if args.write_back:
+            ControlTable(spark, args.config_url, props, args.write_back).write(state_updates(loader.state.current()))
     elif args.cmd == "dry-run":
         df = dryrun.load_plan_dry_run(spark, args.data_dir)
     elif args.cmd == "validate":

@@ -41,9 +41,10 @@ from pyspark.sql import functions as F
 
 from sluice.operators.mapping import MappingError, rename_mapped, resolve_mapping
 from sluice.operators.windows import in_window
-from sluice.plans.catalog import FULL, SKIP, SNAPSHOT, WINDOW, conform_catalog, conform_maps, conform_profiles
+from sluice.plans.catalog import FULL, SKIP, SNAPSHOT, WINDOW, conform_catalog, conform_maps, conform_profiles, hold_out_invalid
 from sluice.plans.state import AttemptLog, StateTable
 from sluice.sinks.parquet import DRIFT_SCHEMA, LOAD_PARTITION, drift_report, has_plain_files, write_counted
+from sluice.sources.tables import SourceUnreachable
 from sluice.workspace import path_exists
 
 # Report statuses.
@@ -205,9 +206,14 @@ class Loader:
     # -- planning ----------------------------------------------------------
 
     def plan(self, etl_jobs: DataFrame, conn_profiles: DataFrame, field_maps: DataFrame | None = None,
-             job_ids: list[int] | None = None) -> list[Job]:
-        """Collect the run plan: one :class:`Job` per catalog row, in job id order."""
+             job_ids: list[int] | None = None, problems: DataFrame | None = None) -> list[Job]:
+        """Collect the run plan: one :class:`Job` per catalog row, in job id order.
+
+        With ``problems`` (a validation report) the jobs it names are held out of the run.
+        """
         etl_jobs = conform_catalog(etl_jobs)
+        if problems is not None:
+            etl_jobs = hold_out_invalid(etl_jobs, problems)
         if job_ids is not None:
             etl_jobs = etl_jobs.where(F.col("job_id").isin([int(i) for i in job_ids]))
         jobs = self.state.overlay(etl_jobs, seq_col="run_seq")
@@ -252,7 +258,10 @@ class Loader:
             return None
         if job.jdbc_url is None:
             return "missing_profile"
-        cols = self._columns(job)
+        try:
+            cols = self._columns(job)
+        except SourceUnreachable as exc:
+            return _message(exc)
         if cols is None:
             return "missing_table"
         if job.hdfs_file_name is None or job.hdfs_file_name.strip() == "" or job.location is None:

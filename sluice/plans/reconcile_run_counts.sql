@@ -4,11 +4,7 @@ WITH j AS (SELECT job_id, incremental_field AS f FROM etl_jobs
         AND incremental_field IN ('txn_id', 'account_id', 'merchant_id', 'amount', 'currency', 'status', 'channel',
                                   'created_at', 'updated_at', 'inserted_at', 'memo')),
 t AS (SELECT *, lower(trim(status)) AS st FROM (SELECT DISTINCT * FROM load_runs)),
-ok AS (SELECT run_id, job_id, window_start, window_end, started_at, rows_written FROM (
-          SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY started_at DESC, job_id DESC, window_start DESC,
-                                       window_end DESC, rows_written DESC NULLS LAST) AS rn
-          FROM t WHERE st = 'ok' AND job_id IN (SELECT job_id FROM j))
-       WHERE rn = 1)
+ok AS (SELECT * FROM t WHERE st = 'ok')
 SELECT ok.run_id, ok.job_id, ok.rows_written, c.n AS rows_in_source, ok.rows_written - c.n AS difference
 FROM ok JOIN j USING (job_id),
 LATERAL (SELECT count(*) AS n FROM txn_log x

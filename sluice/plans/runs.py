@@ -83,6 +83,25 @@ def load_catalog_continue_on_error(spark: SparkSession, data_dir: str, now=DEFAU
     return _run_catalog(spark, data_dir, "load-catalog-isolated", now, ALL_MODES, True, "continue")
 
 
+def run_catalogs(spark: SparkSession, data_dir: str, catalogs: dict[str, tuple[DataFrame, DataFrame | None]], profiles: DataFrame,
+                 now=DEFAULT_NOW, on_error: str = "continue") -> DataFrame:
+    """Run several job catalogs once, each as its tool left it; one report row per catalog and job.
+
+    ``catalogs`` maps a name to its jobs and field mappings (or ``None``).  Layouts are told
+    apart by their columns, see :func:`~sluice.plans.catalog.conform_catalog`.  State is kept per catalog, so one id
+    in two catalogs means two jobs.  Catalogs run one after another, as their jobs may share targets.
+    """
+    work = new_workdir(spark, "catalogs")
+    source = TableFolder(spark, data_dir).source(SOURCE_TABLES)
+    report = None
+    for name, (jobs, maps) in catalogs.items():
+        loader = Loader(spark, source, state_path=f"{work}/state/{name}", target_root=f"{work}/targets", use_mappings=maps is not None)
+        done = loader.run(loader.plan(jobs, profiles, maps), parse_ts(now), on_error=on_error)
+        part = loader.report(done, reports_dir=f"{work}/reports/{name}").select(F.lit(name).alias("catalog"), "*")
+        report = part if report is None else report.union(part)
+    return report
+
+
 # ---------------------------------------------------------------------------
 # Single jobs
 

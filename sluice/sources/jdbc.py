@@ -21,9 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.sources.tables import MissingSourceTable
+from sluice.sources.tables import MissingSourceTable, SourceUnreachable
 
 
 def quote_ident(name: str, quote: str = "`") -> str:
@@ -71,6 +72,21 @@ def _sql_literal(v) -> str:
     return "'" + str(v).replace("'", "''") + "'"
 
 
+#: SQL states for a missing table: standard (MySQL, H2), PostgreSQL, Derby, SQL Server.
+NO_SUCH_TABLE = {"42S02", "42P01", "42X05", "S0002"}
+
+
+def sql_state(error: Exception) -> str | None:
+    """The SQL state of the first database error among the causes of ``error``."""
+    cause = getattr(error, "_origin", None) or getattr(error, "java_exception", None)
+    while cause is not None:
+        try:
+            return cause.getSQLState()
+        except (AttributeError, Py4JError):  # not an SQLException
+            cause = cause.getCause()
+    return None
+
+
 class JdbcSource:
     """Tables of one or more databases reached through JDBC URL prefixes.
 
@@ -140,13 +156,19 @@ class JdbcSource:
         return row["lo"], row["hi"]
 
     def columns(self, table: str, url: str | None = None) -> list[str] | None:
-        """Column names from the table's metadata (no rows read), or ``None``."""
+        """Column names from the table's metadata (no rows read); ``None`` if the database has no such table.
+
+        Any other error, such as a refused password, is raised without the driver's text, which may hold the URL.
+        """
         if url is None:
             return None
         try:
             return self._reader(url).option("dbtable", table).load().columns
-        except Exception:
-            return None
+        except Exception as exc:
+            state = sql_state(exc)
+            if state in NO_SUCH_TABLE:
+                return None
+            raise SourceUnreachable(f"table {table}: {type(exc).__name__}, SQL state {state}") from exc
 
     def read_query(self, url: str, query: str) -> DataFrame:
         """Rows of a query the database evaluates (computed columns, joins)."""

@@ -24,6 +24,10 @@ class MissingSourceTable(LookupError):
     """The catalog names a table the source does not have."""
 
 
+class SourceUnreachable(ConnectionError):
+    """The source could not be asked: no connection, no access, a missing driver."""
+
+
 class ParquetSource:
     """Tables stored as ``<folder>/<table>.parquet``, one data set per table.
 
