@@ -159,38 +159,47 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select(F.col("b"), F.col("b")).distinct())
 
 
+def _dealt(buckets: DataFrame) -> DataFrame:
+    """Members of open buckets dealt into blocks: every member on the left, those outside the largest component (``main``) on the right.
+
+    All pairs across components meet in some block.  Members of the largest component are
+    copied only if those outside it fill more than a block, so a large group with few outsiders costs a row each.
+    """
+    down, across = (F.greatest(F.ceil(F.col(c) / BLOCK), F.lit(1)).cast("int") for c in ("members", "outside"))
+    mine, columns = F.xxhash64("doc_id"), ["doc_id", "component", "main", "odd"]
+    left = buckets.select("bucket", F.pmod(mine, down).cast("int").alias("_i"), F.explode(F.sequence(F.lit(0), across - 1)).alias("_j"),
+                          F.lit(True).alias("_left"), *columns)
+    right = buckets.filter("component != main").select("bucket", F.explode(F.sequence(F.lit(0), down - 1)).alias("_i"),
+                                                       F.pmod(mine, across).cast("int").alias("_j"), F.lit(False).alias("_left"), *columns)
+    return left.union(right)
+
+
 def _across(buckets: DataFrame, percent: int) -> DataFrame:
     """Pairs in one bucket but different components whose bitmaps do not rule out a link.
 
-    ``buckets`` has ``bucket, doc_id, component, odd, members``.  Members are dealt into
-    blocks; a task holds two blocks at a time and emits passing pairs only.
+    ``buckets`` has ``bucket, doc_id, component, odd`` and, per bucket, ``members, outside, main``, see
+    :func:`_dealt`.  A task holds one block at a time and emits passing pairs only.
     """
-    blocks = F.greatest(F.ceil(F.col("members") / BLOCK), F.lit(1)).cast("int")
-    mine = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    dealt = buckets.withColumns({"_mine": mine, "_other": F.explode(F.sequence(F.lit(0), blocks - 1))}).select(
-        "bucket", F.least("_mine", "_other").alias("_i"), F.greatest("_mine", "_other").alias("_j"), "_mine", "doc_id", "component", "odd")
     # Bits that may differ at the least similarity allowed: its expectation and five standard deviations.
     similarity = percent / 100
     differ = SAMPLES * (1 - similarity) + 5 * (SAMPLES * similarity * (1 - similarity)) ** 0.5
     most = SKETCH_BITS * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differ)) / 2 + 40
 
     def run(table: pa.Table) -> pa.Table:
-        i, j = table["_i"][0].as_py(), table["_j"][0].as_py()
         odd = np.frombuffer(b"".join(table["odd"].to_pylist()), np.uint64).reshape(len(table), -1)
-        ids, comps, mine = (table[c].to_numpy() for c in ("doc_id", "component", "_mine"))
-        left, right = np.flatnonzero(mine == i), np.flatnonzero(mine == j)
+        ids, comps, main, on_left = (table[c].to_numpy() for c in ("doc_id", "component", "main", "_left"))
+        left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left)
         a, b = [], []
-        for x in left:
-            y = right[comps[right] != comps[x]]
-            if i == j:
-                y = y[ids[y] > ids[x]]
-            y = y[np.bitwise_count(odd[y] ^ odd[x]).sum(1) <= most]
-            a.append(np.full(len(y), ids[x]))
-            b.append(ids[y])
+        for y in right:
+            # Two members outside the largest component meet on both sides; one of the meetings counts.
+            x = left[(comps[left] != comps[y]) & ((comps[left] == main[left]) | (ids[left] < ids[y]))]
+            x = x[np.bitwise_count(odd[x] ^ odd[y]).sum(1) <= most]
+            a.append(np.minimum(ids[x], ids[y]))
+            b.append(np.maximum(ids[x], ids[y]))
         none = np.zeros(0, np.int64)
         return pa.table({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
 
-    return dealt.groupBy("bucket", "_i", "_j").applyInArrow(run, "a long, b long").distinct()
+    return _dealt(buckets).groupBy("bucket", "_i", "_j").applyInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -220,8 +229,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     groups = components(links)
     placed = (buckets.join(groups, buckets["doc_id"] == groups["node"], "left")
               .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"), F.count(F.lit(1)).alias("members")).filter("_lo != _hi")
-    open_buckets = staged(placed.join(split.select("bucket", "members"), "bucket"), "open-buckets")
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("_n"))
+    split = sizes.groupBy("bucket").agg(F.sum("_n").alias("members"), F.max(F.struct("_n", "component")).alias("_main")).select(
+        "bucket", "members", (F.col("members") - F.col("_main._n")).alias("outside"), F.col("_main.component").alias("main")).filter("outside > 0")
+    open_buckets = staged(placed.join(split, "bucket"), "open-buckets")
     odd = odd_sketches(sets.join(open_buckets.select("doc_id").distinct(), "doc_id", "left_semi"))
     open_buckets = open_buckets.join(odd, "doc_id")
     more = staged(confirmed(_across(open_buckets, percent).join(stars, ["a", "b"], "left_anti"), sets, percent), "cross-links")

@@ -210,7 +210,7 @@ def linked_sets(docs: DataFrame, percent: int = 80, size: int = 4) -> DataFrame:
     marks = parts.filter("part = 0").select("doc_id", "n_shingles", "digest")
     named = marks.filter("doc_id is not null and digest is not null")
     classes = named.groupBy("digest").agg(F.min("doc_id").alias("rep"))
-    members = staged(named.join(classes, "digest").select("doc_id", "rep", "digest").distinct(), "set-classes")
+    members = staged(join_spread(named, classes, "digest", "doc_id").select("doc_id", "rep", "digest").distinct(), "set-classes")
     reps = members.filter("doc_id = rep").groupBy("doc_id").agg(F.min("digest").alias("digest"))
 
     entries = _entries(parts.filter("doc_id is not null and n_shingles > 0"), percent).join(reps.select("doc_id"), "doc_id", "left_semi")
