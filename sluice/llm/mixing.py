@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.numbering import running_total
-from sluice.llm.staging import documents, staged
+from sluice.llm.staging import documents, free_name, staged
 
 #: Words of one block of the schedule.
 BLOCK_WORDS = 1024
@@ -99,12 +99,13 @@ def mix(docs: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) ->
     parts = slots.groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("_n"))
     parts = parts.select("_source", "_part", F.coalesce(F.sum("_n").over(
         Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    ranked = (slots.withColumn("_row", F.row_number().over(near) - 1).join(parts, ["_source", "_part"])
+    ranked = (slots.withColumn("_row", F.row_number().over(near) - 1).join(parts.hint("merge"), ["_source", "_part"])
               .select("_source", "slot", (F.col("_row") + F.col("_before")).alias("_block")))
 
     kinds = (docs.filter("size > 0").groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("_copies"))
              .withColumn("_words", F.col("size") * F.col("_copies")))
-    kinds = running_total(kinds, "_words", ["doc_id", "size"], "_start", ["source"])
+    # In the order of a hash, so that neighbours by id don't stay together.
+    kinds = running_total(kinds.withColumn("_hash", F.xxhash64("doc_id", "size")), "_words", ["_hash", "doc_id", "size"], "_start", ["source"])
     kinds = kinds.select("doc_id", "source", "size", F.struct("source").alias("_source"), "_start",
                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)).alias("copy"))
     placed = (kinds.join(plan.drop("source", "target", "_from"), "_source")
@@ -121,7 +122,7 @@ def mix(docs: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) ->
     pieces = (placed.withColumn("_block", F.explode(F.sequence(block_of(F.col("_a")), block_of(F.col("_b") - 1))))
               .withColumn("_lo", F.greatest(F.col("_a"), _edge(F.col("_block"))))
               .withColumn("_hi", F.least(F.col("_b"), _edge(F.col("_block") + 1))))
-    # The schedule grows with the words, though Spark takes it for as small as the plan it is unfolded from.
+    # The schedule grows with the words, though Spark takes it for as small as the plan it is unfolded from (here and above).
     return (pieces.join(ranked.hint("merge"), ["_source", "_block"])
             .select("slot", "doc_id", "source", "copy", "size", (F.col("_lo") - F.col("_a")).alias("first_word"),
                     (F.col("_hi") - F.col("_lo")).alias("n_words")))
@@ -160,6 +161,6 @@ def mixed(docs: DataFrame) -> DataFrame:
     taken = mix(sizes, targets).groupBy("doc_id", "source", "size").agg(F.sum("n_words").alias("_taken"), F.countDistinct("copy").alias("_copies"))
     times = F.round(F.col("_taken") / (F.col("size") * F.col("_copies"))).cast("int")
     counts = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), times.alias("_times")).filter("_times > 0")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source")) & (size == F.col("_size"))
-    return (docs.join(counts, same).withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    same = docs["doc_id"].eqNullSafe(counts["_id"]) & docs["source"].eqNullSafe(counts["_source"]) & (word_count(docs["text"]) == counts["_size"])
+    return (docs.join(counts, same).withColumn(free_name(docs, "_turn"), F.explode(F.sequence(F.lit(1), counts["_times"])))
             .select(*[docs[c] for c in docs.columns]))

@@ -250,7 +250,7 @@ def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id; all columns stay."""
     gone = near_duplicates(docs, percent).filter(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct()
-    left = docs.join(gone, docs["doc_id"] == F.col("_id"), "left_anti")
+    left = docs.join(gone, docs["doc_id"] == gone["_id"], "left_anti")
     if left.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").limit(1).count():
         left = left.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(left.filter("doc_id is null"))
     return left

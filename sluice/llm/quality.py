@@ -220,4 +220,4 @@ def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     key = F.xxhash64("text")
     rejected = (judged(docs.select("doc_id", "text", key.alias("_text_key")), labels).filter(~F.col("kept"))
                 .select(F.col("doc_id").alias("_id"), "_text_key").distinct())
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_text_key")), "left_anti")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"]) & (F.xxhash64(docs["text"]) == rejected["_text_key"]), "left_anti")
