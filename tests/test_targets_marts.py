@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import bag, same_as_sql
 from sluice.checksql import expected_sql
 from sluice.operators.asof import as_of
-from sluice.plans import control, marts, runs, targets
+from sluice.plans import control, feed, marts, runs, targets
 from sluice.plans.catalog import validate_catalog
 from sluice.plans.history import reconcile_counts
 from sluice.sinks.sliced import SlicedTable
@@ -20,7 +20,7 @@ from sluice.sources.tables import SourceUnreachable, TableFolder
 QUERIES = {"enriched_transactions": marts.enriched_transactions, "refresh_daily_totals": marts.refresh_daily_totals,
            "orphan_references": marts.orphan_references, "target_reconcile": targets.target_reconcile,
            "repair_target_windows": targets.repair_target_windows, "backfill_new_columns": targets.backfill_new_columns,
-           "write_back_control_table": control.write_back_control_table}
+           "transaction_change_feed": feed.transaction_change_feed, "write_back_control_table": control.write_back_control_table}
 day = lambda n, h=0: dt.datetime(2024, 6, n, h)
 
 
@@ -77,6 +77,15 @@ def test_totals_refresh_writes_only_days_that_change(spark, workdir):
     assert bag(totals.read().collect()) == bag(fresh.read().collect())
 
 
+def test_a_later_export_delivers_only_what_arrived_since(spark, workdir):
+    old = [(1, 5, 10, "new", day(1), None, day(1)), (2, 5, 20, "new", day(2), None, day(2))]
+    new = [(1, 5, 10, "New", day(1), day(3), day(3)), (1, 5, 10, "New", day(1), day(4), day(4)), (3, 5, None, "new", None, None, day(4))]
+    out = feed.ChangeFeed(spark, workdir + "/feed")
+    assert out.export(_txn(spark, old)) == 0 and out.export(_txn(spark, old + new + new)) == 1 and out.export(_txn(spark, old + new)) == -1
+    got = out.read().select("export_no", "txn_id", "version_no", "change", "changed_columns").collect()
+    assert bag(got) == bag([(0, 1, 1, "insert", []), (0, 2, 1, "insert", []), (1, 1, 2, "update", ["status"]), (1, 1, 3, "update", []), (1, 3, 1, "insert", [])])
+
+
 def test_second_repair_writes_nothing(spark, mid_dir, workdir):
     path = workdir + "/targets"
     first = bag(targets.repair_target_windows(spark, mid_dir, path).collect())
