@@ -52,6 +52,12 @@ def rename_folder(spark: SparkSession, path: str, to: str) -> None:
         raise OSError(f"cannot rename {path} to {to}")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; only for folders that the caller made itself in this run."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
