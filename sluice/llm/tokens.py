@@ -75,6 +75,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path}: ids do not fit into 16 bits")
+        self.merges = self.tokenizer.model  # each access to the attribute makes a new object
         names = ByteLevel(add_prefix_space=False, use_regex=False)
         self.names = {c: names.pre_tokenize_str(chr(c))[0][0] for c in range(161, LATIN)}  # how the vocabulary writes these letters
         self.known, self.known_parts = _Known(self._word), {}
@@ -101,7 +102,7 @@ class WordTokenizer:
             if ids is None:
                 if len(known) >= KNOWN_WORDS:
                     known.clear()
-                found = self.tokenizer.model.tokenize(part if part.isascii() else part.translate(self.names))
+                found = self.merges.tokenize(part if part.isascii() else part.translate(self.names))
                 ids = known[part] = struct.pack(f"<{len(found)}H", *[t.id for t in found])
             out += ids
         return out
